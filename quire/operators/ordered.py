@@ -95,23 +95,21 @@ def dense_key(
 ) -> DataFrame:
     """Number the rows 1, 2, ... without gaps in ascending ``key`` order; ``name`` comes first.
 
-    ``key`` (with ``tie_breakers``, if given) must be unique and not null. Rows are cut into contiguous key ranges whose bounds come
-    from one quantile sketch (a list of at most ``MAX_KEY_BUCKETS`` numbers is all that reaches
-    the driver). Rows are numbered within their range in parallel, and each range adds the sizes
+    ``key`` (with ``tie_breakers``, if given) must be unique and not null. Rows are cut into
+    contiguous key ranges whose bounds come from one quantile sketch (a list of at most
+    ``MAX_KEY_BUCKETS`` numbers is all that reaches the driver). Rows are numbered within their range in parallel, and each range adds the sizes
     of the ranges before it, from a table with one row per range.
     """
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(
-            F.col(key).cast("double"),
-            [i / MAX_KEY_BUCKETS for i in range(1, MAX_KEY_BUCKETS)],
-            10 * MAX_KEY_BUCKETS,
-        ).alias("q"),
-    ).first()
-    n = stats["n"] or 0
+    # The input is read three times (size, bounds, rows), so its lineage is cut once with a
+    # reliable checkpoint in the session's checkpoint folder.
+    df = df.checkpoint(eager=True)
+    n = df.count()
     buckets = max(1, min(MAX_KEY_BUCKETS, -(-n // rows_per_bucket)))
-    step = MAX_KEY_BUCKETS // buckets
-    bounds = sorted({float(v) for v in (stats["q"] or [])[step - 1 :: step]}) if buckets > 1 else []
+    bounds: list[float] = []
+    if buckets > 1:
+        probabilities = [i / buckets for i in range(1, buckets)]
+        q = df.agg(F.percentile_approx(F.col(key).cast("double"), probabilities, max(10_000, 10 * buckets))).first()[0]
+        bounds = sorted({float(v) for v in q})
     splits = [float("-inf")] + bounds + [float("inf")]
 
     if bounds:

@@ -60,22 +60,23 @@ def sales_on_date_flat(daily: DataFrame, date: str) -> DataFrame:
     return row.select("date_key", to_text(F.col("date")).alias("date"), "revenue", "num_transactions", "active_users").limit(1)
 
 
-_BEST = (F.desc("revenue"), F.desc("num_sales"), F.asc("book_id"))
+def _best() -> tuple:
+    return (F.desc("revenue"), F.desc("num_sales"), F.asc("book_id"))
 
 
 def top_books_star(summary_loaded: DataFrame, dim_book: DataFrame, limit: int = TOP_BOOKS_DEFAULT) -> DataFrame:
     """Best sellers among catalogued titles, joined on the natural title id."""
     k = check_limit(limit, 1, TOP_BOOKS_MAX)
     listed = summary_loaded.join(dim_book.select("book_id"), "book_id", "left_semi")
-    top = listed.orderBy(*_BEST).limit(k)
-    return _positioned(top, *_BEST).select("position", "book_id", "revenue", "num_sales", "unique_buyers")
+    top = listed.orderBy(*_best()).limit(k)
+    return _positioned(top, *_best()).select("position", "book_id", "revenue", "num_sales", "unique_buyers")
 
 
 def top_books_flat(summary: DataFrame, limit: int = TOP_BOOKS_DEFAULT) -> DataFrame:
     """Best sellers from the processed summary, titles missing from the catalogue included."""
     k = check_limit(limit, 1, TOP_BOOKS_MAX)
-    top = summary.orderBy(*_BEST).limit(k)
-    return _positioned(top, *_BEST).select("position", "book_id", "revenue", "num_sales", "unique_buyers")
+    top = summary.orderBy(*_best()).limit(k)
+    return _positioned(top, *_best()).select("position", "book_id", "revenue", "num_sales", "unique_buyers")
 
 
 def user_purchases_star(purchases: DataFrame, user_id: int, limit: int = PURCHASES_DEFAULT) -> DataFrame:

@@ -12,16 +12,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import cleaning, star, summaries
-from quire.session import configure
+from quire.session import checkpoint_root, configure
 from quire.sources import exports
 
 
 class SalesBatch:
     """The tables derived from the exports in ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, *, materialize: bool = False):
         self.spark = configure(spark)
         self.folder = folder
+        # Reports that read the cleaned lines or the fact several times checkpoint them once.
+        self.materialize = materialize
+        if materialize:
+            checkpoint_root(self.spark)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
 
     # Exports -----------------------------------------------------------------------------
 
@@ -58,7 +65,7 @@ class SalesBatch:
     @cached_property
     def sales(self) -> DataFrame:
         """The cleaned sales lines."""
-        return cleaning.keep_sales(self.transactions_filled.drop("filled"), self.users_clean)
+        return self._keep(cleaning.keep_sales(self.transactions_filled.drop("filled"), self.users_clean))
 
     # Summaries ---------------------------------------------------------------------------
 
@@ -86,7 +93,7 @@ class SalesBatch:
 
     @cached_property
     def fact_transactions(self) -> DataFrame:
-        return star.fact_transactions(self.sales, self.dim_user, self.dim_book)
+        return self._keep(star.fact_transactions(self.sales, self.dim_user, self.dim_book))
 
     @cached_property
     def star_purchases(self) -> DataFrame:

@@ -29,8 +29,8 @@ REPORT_PURCHASES = 100
 TREND_END = "2025-12-31"
 
 
-def _batch(spark: SparkSession, folder: str) -> SalesBatch:
-    return SalesBatch(spark, folder)
+def _batch(spark: SparkSession, folder: str, *, materialize: bool = False) -> SalesBatch:
+    return SalesBatch(spark, folder, materialize=materialize)
 
 
 # Cleaning --------------------------------------------------------------------------------
@@ -118,7 +118,7 @@ def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    b = _batch(spark, folder)
+    b = _batch(spark, folder, materialize=True)
     return summaries.revenue_reconciliation(b.sales, b.daily_sales, b.book_sales, b.fact_transactions)
 
 
@@ -142,7 +142,7 @@ def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    return _batch(spark, folder).star_purchases
+    return _batch(spark, folder, materialize=True).star_purchases
 
 
 def unloadable_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +161,7 @@ def book_sales_with_book(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    b = _batch(spark, folder)
+    b = _batch(spark, folder, materialize=True)
     return summaries.monthly_sales(b.fact_transactions, b.dim_date)
 
 
@@ -187,7 +187,7 @@ def top_books_flat(spark: SparkSession, folder: str, limit: int = REPORT_TOP) ->
 
 
 def user_purchases_star(spark: SparkSession, folder: str, user_id: int = REPORT_ACCOUNT, limit: int = REPORT_PURCHASES) -> DataFrame:
-    return api.user_purchases_star(_batch(spark, folder).star_purchases, user_id, limit)
+    return api.user_purchases_star(_batch(spark, folder, materialize=True).star_purchases, user_id, limit)
 
 
 def user_purchases_flat(spark: SparkSession, folder: str, user_id: int = REPORT_ACCOUNT, limit: int = REPORT_PURCHASES) -> DataFrame:
@@ -213,14 +213,8 @@ def schema_diff(spark: SparkSession, folder: str) -> DataFrame:
 def drift_report(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     """The drift report; baselines for new datasets and one report per dataset are stored."""
     store = pipeline.open_store(spark, folder, state_root)
-    pipeline.run_validation(store, _batch(spark, folder).cleaned_tables())
-    parts = [store.read(f"reports.{d}") for d in pipeline.DATASETS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "dataset", "status", "drift_detected", "added_columns", "removed_columns", "type_changes", "nullability_changes"
-    )
+    _, report = pipeline.run_validation(store, _batch(spark, folder).cleaned_tables())
+    return report
 
 
 def drift_highlights(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,12 +257,13 @@ def insert_new_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The nine tables a load of ``folder`` would write, as plans (nothing is written)."""
-    b = _batch(spark, folder)
+    """The nine tables a load of ``folder`` would write, checkpointed once for the many checks."""
+    b = _batch(spark, folder, materialize=True)
+    seed = {d: exports.read_table(spark, folder, t) for d, t in exports.WAREHOUSE_SEED.items()}
     tables = {
-        "oltp.users": upsert_users(spark, folder),
-        "oltp.books": upsert_books(spark, folder),
-        "oltp.transactions": upsert_transactions(spark, folder),
+        "oltp.users": upsert(seed["users"], _merge_source(b, "users"), ["id"]),
+        "oltp.books": upsert(seed["books"], _merge_source(b, "books"), ["book_id"]),
+        "oltp.transactions": upsert(seed["transactions"], _merge_source(b, "transactions"), ["transaction_id"]),
         "olap.dim_user": b.dim_user,
         "olap.dim_book": b.dim_book,
         "olap.dim_date": b.dim_date,
@@ -276,7 +271,7 @@ def load_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         "olap.fact_daily_sales": b.daily_sales,
         "olap.fact_book_sales": b.book_sales,
     }
-    return tables
+    return {name: df.checkpoint(eager=True) for name, df in tables.items()}
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

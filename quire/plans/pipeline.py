@@ -89,10 +89,11 @@ def processed_tables(store: TableStore) -> dict[str, DataFrame]:
 # Validate --------------------------------------------------------------------------------
 
 
-def run_validation(store: TableStore, cleaned: Mapping[str, DataFrame]) -> DataFrame:
+def run_validation(store: TableStore, cleaned: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Profile the cleaned tables, store missing baselines and one report per dataset.
 
-    Returns the gate rows ``dataset, status, load_allowed``. Existing baselines never change.
+    Returns the gate rows ``dataset, status, load_allowed`` and the report. Existing baselines
+    never change.
     """
     spark = store.spark
     # A profile has one row per column, so it is collected and reused rather than recomputed.
@@ -109,13 +110,13 @@ def run_validation(store: TableStore, cleaned: Mapping[str, DataFrame]) -> DataF
             f"reports.{dataset}", report.where(F.col("dataset") == dataset), fmt="json", single_file=True
         )
     store.commit(staged)
-    return drift.drift_gate(report)
+    return drift.drift_gate(report), report
 
 
 def schema_drift_gate(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     """Validation step over the cleaned exports of ``folder``."""
     store = open_store(spark, folder, state_root)
-    return run_validation(store, SalesBatch(spark, folder).cleaned_tables())
+    return run_validation(store, SalesBatch(spark, folder).cleaned_tables())[0]
 
 
 # Load ------------------------------------------------------------------------------------
@@ -192,7 +193,7 @@ def run_daily(store: TableStore, batch: SalesBatch) -> list[tuple[int, str, str]
     except Exception:
         stages.append("failed")
     if stages[-1] == "done":
-        gate = run_validation(store, processed_tables(store))
+        gate, _ = run_validation(store, processed_tables(store))
         stages.append("done" if gate.first()["load_allowed"] else "failed")
     if stages[-1] == "done":
         _, passed, _ = run_load(store, processed_tables(store))
