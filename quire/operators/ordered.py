@@ -14,10 +14,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per forward-fill bucket. The order column is unique, so no bucket can hold more rows
-# than this, whatever the skew of other columns; the per-bucket carry table stays at about
-# rows / FILL_BUCKET_WIDTH entries.
-FILL_BUCKET_WIDTH = 1 << 22
+# Forward-fill buckets span a fixed width of the order column. The order column is unique, so
+# no bucket holds more rows than its width, whatever the skew of other columns. The width is
+# chosen from the observed range so that there are about FILL_TARGET_BUCKETS buckets (work for
+# every core), but never narrower than FILL_MIN_WIDTH nor wider than FILL_MAX_WIDTH rows; the
+# per-bucket carry table thus stays below range / FILL_MIN_WIDTH rows and each window task
+# below FILL_MAX_WIDTH rows.
+FILL_MIN_WIDTH = 1 << 12
+FILL_MAX_WIDTH = 1 << 22
+FILL_TARGET_BUCKETS = 1 << 12
 
 # Target rows per bucket when numbering keys, and the resolution of the quantile sketch
 # that places the bucket bounds.
@@ -31,7 +36,7 @@ def forward_fill(
     order: str,
     *,
     filled_flag: str | None = None,
-    width: int = FILL_BUCKET_WIDTH,
+    width: int | None = None,
     carry_in: Column | None = None,
 ) -> DataFrame:
     """Replace a null ``value`` with the nearest earlier non-null one in ``order``.
@@ -41,6 +46,8 @@ def forward_fill(
     ``filled_flag`` names a boolean column that is true exactly when the value was taken from
     an earlier row. The result does not depend on the partitioning of ``df``.
     """
+    if width is None:
+        width = fill_width(df, order)
     bucket = F.floor(F.col(order) / F.lit(width)).alias("_fill_bucket")
     staged = df.withColumn("_fill_bucket", bucket)
 
@@ -50,8 +57,9 @@ def forward_fill(
     )
     staged = staged.withColumn("_fill_local", F.last(value, ignorenulls=True).over(in_bucket))
 
-    # Across buckets: each bucket's last non-null value, carried forward over the small
-    # per-bucket table, then joined back on the bucket id.
+    # Across buckets: each bucket's last non-null value, from a partial aggregate over the order
+    # and value columns only, carried forward over the small per-bucket table and joined back
+    # on the bucket id.
     tails = staged.groupBy("_fill_bucket").agg(
         F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias("_fill_tail")
     )
@@ -70,6 +78,13 @@ def forward_fill(
     return out.select(*[c for c in df.columns] + ([filled_flag] if filled_flag else []))
 
 
+def fill_width(df: DataFrame, order: str) -> int:
+    """Bucket width for ``forward_fill`` from the range of the order column (one small pass)."""
+    low, high = df.agg(F.min(order), F.max(order)).first()
+    span = 0 if low is None else int(high) - int(low) + 1
+    return int(min(FILL_MAX_WIDTH, max(FILL_MIN_WIDTH, -(-span // FILL_TARGET_BUCKETS))))
+
+
 def keep_last(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """One row per key: the row with the largest ``order`` value.
 
