@@ -304,4 +304,9 @@ BY_QUERY = {
     "upsert_book_prices": UPSERT_BOOK_PRICES_SQL,
     "upsert_transactions": UPSERT_TRANSACTIONS_SQL,
     "insert_new_transactions": INSERT_NEW_TRANSACTIONS_SQL,
+    # A stream's final state equals the batch report over the whole export.
+    "streaming_clean_transactions": CLEAN_TRANSACTIONS_SQL,
+    "streaming_daily_sales": DAILY_SALES_SQL,
+    "streaming_book_sales": BOOK_SALES_SQL,
+    "streaming_upsert_transactions": UPSERT_TRANSACTIONS_SQL,
 }

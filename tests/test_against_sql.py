@@ -3,6 +3,7 @@
 import pytest
 
 from quire.plans import jobs
+from quire.streaming import sales_stream
 from quire.plans.expected_sql import BY_QUERY
 from tests.compare import duckdb_rows, same_rows
 
@@ -15,7 +16,8 @@ def test_matches_sql(spark, name, folder_name):
     from tests.conftest import data_root
 
     folder = os.path.join(data_root(), folder_name)
-    df = getattr(jobs, name)(spark, folder)
+    job = getattr(jobs, name, None) or getattr(sales_stream, name)
+    df = job(spark, folder)
     names, expected = duckdb_rows(folder, BY_QUERY[name])
     assert df.columns == names
     ok, why = same_rows(df.collect(), expected)
