@@ -64,13 +64,13 @@ class BatchTables:
 
 def export_stream(spark: SparkSession, folder: str, dataset: str = "transactions", files_per_trigger: int = 1) -> DataFrame:
     """An export read as a stream of arriving files, oldest first."""
-    name = exports.EXPORTS[dataset]
-    schema = exports.read_table(spark, folder, name).schema
+    pattern = f"{folder.rstrip('/')}/{exports.EXPORTS[dataset]}*.parquet"
+    schema = spark.read.option("basePath", folder).parquet(pattern).schema
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("basePath", folder)
-        .parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+        .parquet(pattern)
     )
 
 
