@@ -71,6 +71,11 @@ def run_transform(store: TableStore, batch: SalesBatch) -> dict[str, int]:
     staged["daily_sales"] = store.stage("daily_sales", summaries.daily_sales(sales).orderBy("date"))
     staged["top_book"] = store.stage("top_book", summaries.best_first(summaries.book_sales(sales)))
     counts = {name: store.spark.read.parquet(path).count() for name, (path, _) in staged.items()}
+    # Rows that cleaning drops are kept, with their reason, as quarantine tables of the same commit.
+    staged["quarantine.users"] = store.stage("quarantine.users", cleaning.rejected_users(batch.users_raw))
+    staged["quarantine.transactions"] = store.stage(
+        "quarantine.transactions", cleaning.rejected_transactions(batch.transactions_raw, batch.users_clean)
+    )
     store.commit(staged)
     return counts
 
