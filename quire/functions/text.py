@@ -19,6 +19,13 @@ USER_PREFIX = "USER_"
 DATE_PATTERN = "yyyy-MM-dd"
 TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
+# The Unicode White_Space characters: tab through carriage return, space, next line, no-break
+# space, ogham space mark, en quad through hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+WHITE_SPACE = "".join(
+    chr(c) for c in [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+
 # Decimal wide enough for any 64-bit id with a fractional part, so ids above 2**53 stay exact.
 _ID_DECIMAL = "decimal(38,18)"
 
@@ -53,7 +60,7 @@ def title_number(c: Column) -> Column:
 
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing white space, Unicode spaces, tabs and newlines included."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def sale_time(c: Column) -> Column:

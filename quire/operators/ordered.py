@@ -24,10 +24,11 @@ FILL_MIN_WIDTH = 1 << 12
 FILL_MAX_WIDTH = 1 << 22
 FILL_TARGET_BUCKETS = 1 << 12
 
-# Target rows per bucket when numbering keys, and the resolution of the quantile sketch
-# that places the bucket bounds.
+# Target rows per bucket when numbering keys, and the number of grid points of the quantile
+# sketch that places the bucket bounds (a power of two, so that any power-of-two bucket count
+# takes every k-th grid point).
 KEY_BUCKET_ROWS = 1 << 21
-MAX_KEY_BUCKETS = 4096
+MAX_KEY_BUCKETS = 1024
 
 
 def forward_fill(
@@ -115,16 +116,19 @@ def dense_key(
     ``MAX_KEY_BUCKETS`` numbers is all that reaches the driver). Rows are numbered within their range in parallel, and each range adds the sizes
     of the ranges before it, from a table with one row per range.
     """
-    # The input is read three times (size, bounds, rows), so its lineage is cut once with a
-    # reliable checkpoint in the session's checkpoint folder.
-    df = df.checkpoint(eager=True)
+    # The size decides the number of buckets; only more than one bucket needs the quantile
+    # grid, whose bounds are every k-th grid point.
     n = df.count()
-    buckets = max(1, min(MAX_KEY_BUCKETS, -(-n // rows_per_bucket)))
+    needed = max(1, -(-n // rows_per_bucket))
+    buckets = 1
+    while buckets < min(needed, MAX_KEY_BUCKETS):
+        buckets *= 2
     bounds: list[float] = []
     if buckets > 1:
-        probabilities = [i / buckets for i in range(1, buckets)]
-        q = df.agg(F.percentile_approx(F.col(key).cast("double"), probabilities, max(10_000, 10 * buckets))).first()[0]
-        bounds = sorted({float(v) for v in q})
+        grid = [i / MAX_KEY_BUCKETS for i in range(1, MAX_KEY_BUCKETS)]
+        q = df.agg(F.percentile_approx(F.col(key).cast("double"), grid, 10 * MAX_KEY_BUCKETS)).first()[0]
+        step = MAX_KEY_BUCKETS // buckets
+        bounds = sorted({float(v) for v in q[step - 1 :: step]})
     splits = [float("-inf")] + bounds + [float("inf")]
 
     if bounds:

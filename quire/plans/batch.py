@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import cleaning, star, summaries
-from quire.session import checkpoint_root, configure
+from quire.session import checkpoint_root, configure, materialize
 from quire.sources import exports
 
 
@@ -28,7 +28,7 @@ class SalesBatch:
             checkpoint_root(self.spark)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+        return materialize(df) if self.materialize else df
 
     # Exports -----------------------------------------------------------------------------
 

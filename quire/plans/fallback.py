@@ -33,10 +33,8 @@ def resolve(store: TableStore | None, names: dict[str, str]) -> dict[str, DataFr
         held = store.tables()
         if not all(n in held for n in names.values()):
             return None
-        frames = {key: store.read(n) for key, n in names.items()}
-        for df in frames.values():
-            df.schema  # resolving the schema touches the files
-        return frames
+        # Reading resolves each table's schema from its files, so a lost folder fails here.
+        return {key: store.read(n) for key, n in names.items()}
     except AnalysisException:
         return None
 

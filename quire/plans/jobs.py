@@ -8,6 +8,8 @@ latest purchases of the shop's largest account and a year of daily trend up to 2
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from quire.operators.merge import upsert
 from quire.operators.ordered import keep_last
 from quire.plans import api, pipeline
 from quire.plans.batch import SalesBatch
-from quire.session import configure
+from quire.session import configure, materialize
 from quire.sources import exports
 from quire.sources.store import TableStore
 
@@ -257,7 +259,7 @@ def insert_new_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The nine tables a load of ``folder`` would write, checkpointed once for the many checks."""
+    """The nine tables a load of ``folder`` would write, materialised once for the many checks."""
     b = _batch(spark, folder, materialize=True)
     seed = {d: exports.read_table(spark, folder, t) for d, t in exports.WAREHOUSE_SEED.items()}
     tables = {
@@ -271,7 +273,9 @@ def load_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         "olap.fact_daily_sales": b.daily_sales,
         "olap.fact_book_sales": b.book_sales,
     }
-    return {name: df.checkpoint(eager=True) for name, df in tables.items()}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        copies = {name: pool.submit(materialize, df) for name, df in tables.items()}
+        return {name: f.result() for name, f in copies.items()}
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,20 +62,33 @@ def run_transform(store: TableStore, batch: SalesBatch) -> dict[str, int]:
     Customers are cleaned first, since sales lines depend on them; the cleaned lines are written
     once and both summaries aggregate that written table rather than recleaning the export.
     """
-    staged = {
-        "users_clean": store.stage("users_clean", batch.users_clean),
-        "books_clean": store.stage("books_clean", batch.books_clean),
-        "transactions_clean": store.stage("transactions_clean", batch.sales),
-    }
-    sales = store.spark.read.parquet(staged["transactions_clean"][0])
-    staged["daily_sales"] = store.stage("daily_sales", summaries.daily_sales(sales).orderBy("date"))
-    staged["top_book"] = store.stage("top_book", summaries.best_first(summaries.book_sales(sales)))
-    counts = {name: store.spark.read.parquet(path).count() for name, (path, _) in staged.items()}
+    spark = store.spark
+    staged = store.stage_all(
+        {
+            "users_clean": batch.users_clean,
+            "books_clean": batch.books_clean,
+            "quarantine.users": cleaning.rejected_users(batch.users_raw),
+        }
+    )
+    users = spark.read.parquet(staged["users_clean"][0])
+    # Every line is parsed, filled and screened once; kept and rejected lines are both read
+    # from that written table, so the fill never runs twice.
+    screened_path, _ = store.stage("_screened", cleaning.screen_transactions(batch.transactions_filled.drop("filled"), users))
+    screened = spark.read.parquet(screened_path)
+    kept = screened.where(F.col("reason").isNull()).drop("reason")
+    staged["transactions_clean"] = store.stage("transactions_clean", kept)
+    sales = spark.read.parquet(staged["transactions_clean"][0])
     # Rows that cleaning drops are kept, with their reason, as quarantine tables of the same commit.
-    staged["quarantine.users"] = store.stage("quarantine.users", cleaning.rejected_users(batch.users_raw))
-    staged["quarantine.transactions"] = store.stage(
-        "quarantine.transactions", cleaning.rejected_transactions(batch.transactions_raw, batch.users_clean)
+    staged.update(
+        store.stage_all(
+            {
+                "daily_sales": summaries.daily_sales(sales).orderBy("date"),
+                "top_book": summaries.best_first(summaries.book_sales(sales)),
+                "quarantine.transactions": screened.where(F.col("reason").isNotNull()),
+            }
+        )
     )
+    counts = {name: spark.read.parquet(staged[name][0]).count() for name in PROCESSED}
     store.commit(staged)
     return counts
 
@@ -158,7 +171,7 @@ def run_load(store: TableStore, cleaned: Mapping[str, DataFrame]) -> tuple[dict[
     """
     spark = store.spark
     plans = warehouse_tables(store, cleaned)
-    staged = {name: store.stage(name, plans[name]) for name in WAREHOUSE}
+    staged = store.stage_all({name: plans[name] for name in WAREHOUSE})
     written = {name: spark.read.parquet(path) for name, (path, _) in staged.items()}
     report = integrity.integrity_report(written)
     verdict = spark.createDataFrame(report.collect(), report.schema)
@@ -172,15 +185,15 @@ def run_load(store: TableStore, cleaned: Mapping[str, DataFrame]) -> tuple[dict[
 def warehouse_load(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     """Load step over the cleaned exports of ``folder``: one row per warehouse table."""
     store = open_store(spark, folder, state_root)
-    counts, passed, _ = run_load(store, SalesBatch(spark, folder).cleaned_tables())
+    counts, passed, _ = run_load(store, SalesBatch(spark, folder, materialize=True).cleaned_tables())
     return _counts(spark, [(n, counts[n], passed) for n in WAREHOUSE], "table string, rows bigint, written boolean")
 
 
 def olap_rebuild(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     """Replace the six analytical tables with those of the current batch, together."""
     store = open_store(spark, folder, state_root)
-    plans = warehouse_tables(store, SalesBatch(spark, folder).cleaned_tables())
-    staged = {name: store.stage(name, plans[name]) for name in OLAP}
+    plans = warehouse_tables(store, SalesBatch(spark, folder, materialize=True).cleaned_tables())
+    staged = store.stage_all({name: plans[name] for name in OLAP})
     counts = {name: spark.read.parquet(path).count() for name, (path, _) in staged.items()}
     store.commit(staged)
     return _counts(spark, [(n, counts[n]) for n in OLAP], "table string, rows bigint")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results: strict casts fail on bad input, and naive
 # times are read and written without a zone shift.
@@ -46,6 +46,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame, purpose: str = "scratch") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and return a scan of that copy.
+
+    Cuts the lineage of a table that later steps read several times; the copy lives on the
+    shared checkpoint storage, so losing an executor does not lose it.
+    """
+    path = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/quire/{purpose}-{uuid.uuid4().hex[:12]}"

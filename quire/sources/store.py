@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,20 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._snapshot: tuple[int, dict[str, tuple[str, str]]] | None = None
 
     # Reading ---------------------------------------------------------------------------
 
     def snapshot(self) -> tuple[int, dict[str, tuple[str, str]]]:
-        """The latest sequence number and ``table -> (path, format)`` of that commit."""
+        """The latest sequence number and ``table -> (path, format)`` of that commit.
+
+        Read once per store object and kept current by its own commits (one writer).
+        """
+        if self._snapshot is None:
+            self._snapshot = self._read_snapshot()
+        return self._snapshot[0], dict(self._snapshot[1])
+
+    def _read_snapshot(self) -> tuple[int, dict[str, tuple[str, str]]]:
         try:
             manifests = self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{self.root}/_manifests/*")
             latest = manifests.agg({"seq": "max"}).first()[0]
@@ -71,6 +81,12 @@ class TableStore:
         out.write.mode("errorifexists").format(fmt).save(path)
         return path, fmt
 
+    def stage_all(self, plans: Mapping[str, DataFrame], *, parallel: int = 4) -> dict[str, tuple[str, str]]:
+        """Stage several independent tables at once; Spark runs their jobs side by side."""
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = {name: pool.submit(self.stage, name, df) for name, df in plans.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def commit(self, staged: Mapping[str, tuple[str, str]]) -> int:
         """Make the staged versions current together; other tables keep their versions."""
         seq, current = self.snapshot()
@@ -78,6 +94,7 @@ class TableStore:
         rows = [(seq + 1, name, path, fmt) for name, (path, fmt) in sorted(merged.items())]
         manifest = self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
         manifest.write.mode("errorifexists").json(f"{self.root}/_manifests/{seq + 1:012d}")
+        self._snapshot = (seq + 1, merged)
         return seq + 1
 
     def adopt(self, tables: Mapping[str, tuple[str, str]]) -> int:
