@@ -139,6 +139,10 @@ def dense_key(
     within = Window.partitionBy("_key_bucket").orderBy(key, *tie_breakers)
     staged = staged.withColumn("_key_rank", F.row_number().over(within))
 
+    if not bounds:
+        # One range (at most rows_per_bucket rows): the rank is the key.
+        return staged.withColumn(name, F.col("_key_rank").cast("bigint")).select(name, *df.columns)
+
     sizes = staged.groupBy("_key_bucket").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy("_key_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_key_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))

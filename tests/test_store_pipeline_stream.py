@@ -82,3 +82,25 @@ def test_stream_over_many_files_equals_the_batch_cleaning(spark, scratch_dir):
     a, b = sorted(daily.collect(), key=_by_date), sorted(expected.collect(), key=_by_date)
     assert [(r["date"], r["num_transactions"], r["active_users"]) for r in a] == [(r["date"], r["num_transactions"], r["active_users"]) for r in b]
     assert all(abs(x["revenue"] - y["revenue"]) < 1e-6 for x, y in zip(a, b))
+
+
+def test_failed_transform_stops_the_run_and_writes_nothing(spark, scratch_dir):
+    folder = os.path.join(data_root(), "sf0.001")
+    configure(spark)
+    exports = os.path.join(scratch_dir, "exports")
+    for name in os.listdir(folder):
+        if not name.endswith(".parquet"):
+            continue
+        df = spark.read.parquet(os.path.join(folder, name))
+        if name == "shop_users.parquet":
+            # One made-up impossible date on a customer who is kept, which must fail the job.
+            first = df.where(F.col("email").contains("@")).agg(F.min("file_row")).first()[0]
+            df = df.withColumn("signup_date", F.when(F.col("file_row") == first, F.lit("2023-02-30")).otherwise(F.col("signup_date")))
+        df.write.parquet(os.path.join(exports, name))
+    state = os.path.join(scratch_dir, "state")
+    stages = [tuple(r) for r in pipeline.daily_etl_run(spark, exports, state).orderBy("position").collect()]
+    assert stages == [(1, "transform", "failed"), (2, "validate", "skipped"), (3, "load", "skipped")]
+    rows = dict(tuple(r) for r in pipeline.persistent_tables(pipeline.open_store(spark, exports, state)).collect())
+    assert all(rows[name] == 0 for name in pipeline.PROCESSED + pipeline.OLAP)
+    assert rows["oltp.users"] == spark.read.parquet(os.path.join(folder, "warehouse_users.parquet")).count()
+    assert rows["schema_baselines"] == spark.read.parquet(os.path.join(folder, "schema_baselines.parquet")).count()
