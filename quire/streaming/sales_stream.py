@@ -32,6 +32,7 @@ from quire.session import configure, new_run_folder
 from quire.sources import exports
 
 BATCH = "batch_id"
+PAIR_PART, PAIR_PARTS = "key_part", 64
 CLEAN_SCHEMA = "transaction_id bigint, user_id bigint, book_id bigint, amount double, timestamp timestamp_ntz, file_row bigint"
 
 
@@ -134,11 +135,17 @@ def _summary_update(state: BatchTables, name: str, sales: DataFrame, key: F.Colu
     """
     revenue, lines, buyers = kinds
     keyed = sales.select(key.alias("_key"), "user_id", "amount")
-    pairs = keyed.select("_key", "user_id").distinct()
+    pairs = keyed.select("_key", "user_id").distinct().withColumn(PAIR_PART, F.pmod(F.xxhash64("_key"), F.lit(PAIR_PARTS)))
+    # Pairs are stored by key hash, so the anti join reads only the parts this batch's keys fall
+    # in (a list of at most PAIR_PARTS numbers), pruned by directory.
+    touched = [r[0] for r in pairs.select(PAIR_PART).distinct().collect()]
     seen = state.before(f"{name}_pairs", batch_id)
-    fresh = pairs if seen is None else pairs.join(seen.drop(BATCH), ["_key", "user_id"], "left_anti")
-    state.write(f"{name}_pairs", batch_id, fresh)
-    fresh = state.spark.read.parquet(f"{state.root}/{name}_pairs/{BATCH}={batch_id}")
+    if seen is not None:
+        seen = seen.where(F.col(PAIR_PART).isin(touched)).select("_key", "user_id", PAIR_PART)
+    fresh = pairs if seen is None else pairs.join(seen, ["_key", "user_id", PAIR_PART], "left_anti")
+    if touched:
+        fresh.write.mode("overwrite").partitionBy(PAIR_PART).parquet(f"{state.root}/{name}_pairs/{BATCH}={batch_id}")
+        fresh = state.spark.read.parquet(f"{state.root}/{name}_pairs/{BATCH}={batch_id}")
 
     part = keyed.groupBy("_key").agg(F.sum("amount").alias(revenue), F.count(F.lit(1)).alias(lines))
     part = part.join(fresh.groupBy("_key").agg(F.count(F.lit(1)).alias(buyers)), "_key", "full_outer")

@@ -125,3 +125,26 @@ def test_profile_measures_nulls_and_lists_empty_tables(spark):
     assert prof == {"id": ("bigint", False), "a": ("string", True), "b": ("string", False)}
     empty = {r["name"]: r["nullable"] for r in drift.schema_profile(df.where(F.lit(False)), "d").collect()}
     assert empty == {"id": False, "a": False, "b": False}
+
+
+def test_json_baselines_in_frame_layout(spark, scratch_dir):
+    import json
+    import os
+
+    from quire.sources.profiles import read_profile_files
+
+    # Made-up baseline files in the array layout, with frame type names.
+    entries = {
+        "users": [{"name": "id", "nullable": False, "type": "Int64"}, {"name": "signup_date", "nullable": True, "type": "Date"}],
+        "transactions": [{"name": "timestamp", "nullable": False, "type": "Datetime(time_unit='us', time_zone=None)"}, {"name": "amount", "type": "Float64"}],
+    }
+    for dataset, rows in entries.items():
+        with open(os.path.join(scratch_dir, f"{dataset}.schema.json"), "w") as fh:
+            json.dump(rows, fh, indent=2)
+    got = sorted(tuple(r) for r in read_profile_files(spark, scratch_dir).collect())
+    assert got == [
+        ("transactions", "amount", "double", None),
+        ("transactions", "timestamp", "timestamp_ntz", False),
+        ("users", "id", "bigint", False),
+        ("users", "signup_date", "date", True),
+    ]

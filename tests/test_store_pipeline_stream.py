@@ -104,3 +104,23 @@ def test_failed_transform_stops_the_run_and_writes_nothing(spark, scratch_dir):
     assert all(rows[name] == 0 for name in pipeline.PROCESSED + pipeline.OLAP)
     assert rows["oltp.users"] == spark.read.parquet(os.path.join(folder, "warehouse_users.parquet")).count()
     assert rows["schema_baselines"] == spark.read.parquet(os.path.join(folder, "schema_baselines.parquet")).count()
+
+
+def test_stream_batch_with_no_kept_lines(spark, scratch_dir):
+    folder = os.path.join(data_root(), "sf0.001")
+    configure(spark)
+    arrivals = os.path.join(scratch_dir, "arrivals")
+    raw = spark.read.parquet(os.path.join(folder, "shop_transactions.parquet"))
+    # The middle file holds only made-up refunds, so cleaning keeps none of its lines.
+    raw.where(F.col("file_row") < 1000).coalesce(1).write.parquet(os.path.join(arrivals, "shop_transactions-000.parquet"))
+    refunds = raw.where((F.col("file_row") >= 1000) & (F.col("file_row") < 1200)).withColumn("amount", F.lit(-1.0))
+    refunds.coalesce(1).write.parquet(os.path.join(arrivals, "shop_transactions-001.parquet"))
+    raw.where(F.col("file_row") >= 1200).coalesce(1).write.parquet(os.path.join(arrivals, "shop_transactions-002.parquet"))
+    users = jobs.clean_users(spark, folder)
+    books = sales_stream.run_summary_stream(spark, sales_stream.export_stream(spark, arrivals), users, os.path.join(scratch_dir, "s"), "books")
+    expected_lines = raw.where((F.col("file_row") < 1000) | (F.col("file_row") >= 1200))
+    from quire.operators import cleaning, summaries
+
+    expected = summaries.book_sales(cleaning.clean_transactions(expected_lines.unionByName(refunds), users))
+    got = {r["book_id"]: (r["num_sales"], r["unique_buyers"]) for r in books.collect()}
+    assert got == {r["book_id"]: (r["num_sales"], r["unique_buyers"]) for r in expected.collect()}
