@@ -8,6 +8,7 @@ one root folder on shared storage; by default a fresh folder under ``spark.check
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,9 @@ DATASETS = ("users", "books", "transactions")
 OLTP = {"users": ("oltp.users", ["id"]), "books": ("oltp.books", ["book_id"]), "transactions": ("oltp.transactions", ["transaction_id"])}
 OLAP = ("olap.dim_user", "olap.dim_book", "olap.dim_date", "olap.fact_transactions", "olap.fact_daily_sales", "olap.fact_book_sales")
 WAREHOUSE = tuple(name for name, _ in OLTP.values()) + OLAP
+LOAD_METRICS = "load_metrics"
+
+log = logging.getLogger(__name__)
 
 
 class StageFailed(RuntimeError):
@@ -177,8 +181,23 @@ def run_load(store: TableStore, cleaned: Mapping[str, DataFrame]) -> tuple[dict[
     verdict = spark.createDataFrame(report.collect(), report.schema)
     passed = bool(verdict.first()["passed"])
     counts = {name: df.count() for name, df in written.items()}
+    metrics = summaries.row_counts(
+        {
+            "users_clean": cleaned["users"],
+            "books_clean": cleaned["books"],
+            "transactions_clean": cleaned["transactions"],
+            "daily_sales": written["olap.fact_daily_sales"],
+            "top_book": written["olap.fact_book_sales"],
+        }
+    )
+    staged[LOAD_METRICS] = store.stage(LOAD_METRICS, metrics, single_file=True)
+    for row in spark.read.parquet(staged[LOAD_METRICS][0]).collect():
+        log.info("load metrics: %s rows=%s all_empty=%s", row["table"], row["rows"], row["all_empty"])
     if passed:
         store.commit(staged)
+    else:
+        failing = [(r["rule"], r["table"], r["column"], r["violations"]) for r in verdict.collect() if r["violations"]]
+        log.warning("load stopped before any write; failing rules: %s", failing)
     return counts, passed, verdict
 
 
