@@ -18,7 +18,8 @@ MIN_AMOUNT = 1e-9
 ORDER_COLUMN = "file_row"
 
 
-def has_email(users: DataFrame) -> F.Column:
+def has_email() -> F.Column:
+    """True when the e-mail address holds an ``@`` anywhere; null for a null address."""
     return F.col("email").contains("@")
 
 
@@ -28,7 +29,7 @@ def clean_users(users: DataFrame) -> DataFrame:
     Repeated ids are all kept; other columns pass through unchanged.
     """
     return (
-        users.where(has_email(users))
+        users.where(has_email())
         .withColumn("signup_date", text.signup_date(F.col("signup_date")))
         .withColumn("social_security_number", text.ssn_number(F.col("social_security_number")))
     )
@@ -37,7 +38,7 @@ def clean_users(users: DataFrame) -> DataFrame:
 def rejected_users(users: DataFrame) -> DataFrame:
     """Customer rows that cleaning drops, with ``no_email`` or ``bad_email`` as the reason."""
     reason = F.when(F.col("email").isNull(), F.lit("no_email")).otherwise(F.lit("bad_email"))
-    return users.where(~F.coalesce(has_email(users), F.lit(False))).select(
+    return users.where(~F.coalesce(has_email(), F.lit(False))).select(
         "id", "email", reason.alias("reason"), ORDER_COLUMN
     )
 

@@ -245,6 +245,11 @@ def daily_etl_run(spark: SparkSession, folder: str, state_root: str | None = Non
     return _counts(spark, run_daily(store, SalesBatch(spark, folder)), "position int, stage string, status string")
 
 
+def list_tables(store: TableStore, namespace: str) -> list[str]:
+    """Committed tables of a namespace (``oltp``, ``olap``), sorted."""
+    return sorted(name for name in store.tables() if name.startswith(namespace + "."))
+
+
 def persistent_tables(store: TableStore) -> DataFrame:
     """Rows of every persistent table: processed, baselines and warehouse (0 when absent)."""
     held = store.tables()
@@ -252,3 +257,22 @@ def persistent_tables(store: TableStore) -> DataFrame:
     for name in PROCESSED + (BASELINE_TABLE,) + WAREHOUSE:
         rows.append((name, store.read(name).count() if name in held else 0))
     return _counts(store.spark, rows, "table string, rows bigint")
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run the nightly job: ``spark-submit quire/plans/pipeline.py EXPORTS STATE``."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Transform, validate and load one night's exports.")
+    parser.add_argument("exports", help="folder with the exports, baselines and operational seed tables")
+    parser.add_argument("state", help="shared folder that holds the processed, baseline and warehouse tables")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("quire-daily").getOrCreate()
+    stages = run_daily(open_store(spark, args.exports, args.state), SalesBatch(spark, args.exports))
+    for position, stage, status in stages:
+        print(f"{position} {stage}: {status}")
+    return 0 if all(status == "done" for _, _, status in stages) else 1
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

@@ -22,6 +22,7 @@ def tx(spark, rows):
 
 
 def test_clean_users_repairs_and_filters(spark):
+    # Made-up customers with the export's known faults.
     df = users(
         spark,
         [
@@ -57,6 +58,7 @@ def test_bad_customer_id_fails(spark):
 
 
 def test_typed_values(spark):
+    # Made-up sales lines with padded, partial and impossible times and odd title ids.
     df = tx(
         spark,
         [
@@ -101,6 +103,7 @@ def test_forward_fill_does_not_depend_on_partitioning(spark):
 
 
 def test_dropped_line_passes_its_time_on(spark):
+    # Made-up lines: a zero amount, a missing time, an unknown customer, no title, no amount.
     u = users(spark, [(1, "A", "a@x.org", "L", "2024-01-01", "1", 0)])
     t = tx(
         spark,

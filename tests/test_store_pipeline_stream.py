@@ -124,3 +124,11 @@ def test_stream_batch_with_no_kept_lines(spark, scratch_dir):
     expected = summaries.book_sales(cleaning.clean_transactions(expected_lines.unionByName(refunds), users))
     got = {r["book_id"]: (r["num_sales"], r["unique_buyers"]) for r in books.collect()}
     assert got == {r["book_id"]: (r["num_sales"], r["unique_buyers"]) for r in expected.collect()}
+
+
+def test_load_lists_namespaces_after_a_passing_load(spark, scratch_dir):
+    configure(spark)
+    store = TableStore(spark, scratch_dir)
+    store.commit({"olap.dim_date": store.stage("olap.dim_date", spark.range(1)), "oltp.users": store.stage("oltp.users", spark.range(2))})
+    assert pipeline.list_tables(store, "olap") == ["olap.dim_date"]
+    assert pipeline.list_tables(store, "oltp") == ["oltp.users"]
