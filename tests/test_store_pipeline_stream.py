@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -132,3 +133,43 @@ def test_load_lists_namespaces_after_a_passing_load(spark, scratch_dir):
     store.commit({"olap.dim_date": store.stage("olap.dim_date", spark.range(1)), "oltp.users": store.stage("oltp.users", spark.range(2))})
     assert pipeline.list_tables(store, "olap") == ["olap.dim_date"]
     assert pipeline.list_tables(store, "oltp") == ["oltp.users"]
+
+
+def test_requests_fall_back_from_warehouse_to_files(spark, scratch_dir):
+    from quire.plans import fallback
+
+    configure(spark)
+    summary = spark.createDataFrame([(101, 30.0, 3, 2), (999, 50.0, 1, 1)], "book_id bigint, revenue double, num_sales bigint, unique_buyers bigint")
+    daily = spark.createDataFrame([(20240101, 2.0, 1, 1, dt.date(2024, 1, 1))], "date_key int, revenue double, num_transactions bigint, active_users bigint, date date")
+    files = TableStore(spark, os.path.join(scratch_dir, "files"))
+    files.commit({"top_book": files.stage("top_book", summary), "daily_sales": files.stage("daily_sales", daily)})
+    answer = fallback.top_books(None, files, 5).collect()
+    assert {r["source"] for r in answer} == {"processed"} and [r["book_id"] for r in answer] == [999, 101]
+    warehouse = TableStore(spark, os.path.join(scratch_dir, "warehouse"))
+    dims = spark.createDataFrame([(1, 101)], "book_sk bigint, book_id bigint")
+    dates = spark.createDataFrame([(20240101, dt.date(2024, 1, 1))], "date_sk int, date date")
+    warehouse.commit(
+        {
+            "olap.fact_book_sales": warehouse.stage("b", summary),
+            "olap.fact_daily_sales": warehouse.stage("d", daily),
+            "olap.dim_book": warehouse.stage("k", dims),
+            "olap.dim_date": warehouse.stage("t", dates),
+        }
+    )
+    answer = fallback.top_books(warehouse, files, 5).collect()
+    assert {r["source"] for r in answer} == {"warehouse"} and [r["book_id"] for r in answer] == [101]
+    assert fallback.sales_on_date(warehouse, files, "2024-01-02").count() == 0
+    with pytest.raises(fallback.SourceUnavailable):
+        fallback.top_books(None, TableStore(spark, os.path.join(scratch_dir, "nothing")), 5)
+
+
+def test_amount_too_large_for_the_warehouse_fails(spark):
+    from quire.operators.conform import to_warehouse_types
+
+    configure(spark)
+    df = spark.createDataFrame([(1, 1, 1, 1e12, dt.datetime(2024, 1, 1))], "transaction_id bigint, user_id bigint, book_id bigint, amount double, timestamp timestamp_ntz")
+    with pytest.raises(Exception):
+        to_warehouse_types(df, "transactions").collect()
+    ok = spark.createDataFrame([(1, 1, 1, 2.675, dt.datetime(2024, 1, 1))], df.schema)
+    row = to_warehouse_types(ok, "transactions").first()
+    assert str(row["amount"]) == "2.68" and row["timestamp"] == dt.datetime(2024, 1, 1)
