@@ -22,7 +22,7 @@ class SalesBatch:
     def __init__(self, spark: SparkSession, folder: str, *, materialize: bool = False):
         self.spark = configure(spark)
         self.folder = folder
-        # Reports that read the cleaned lines or the fact several times checkpoint them once.
+        # Reports that read the cleaned lines or the fact several times write them once.
         self.materialize = materialize
         if materialize:
             checkpoint_root(self.spark)

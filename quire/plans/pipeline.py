@@ -250,6 +250,25 @@ def list_tables(store: TableStore, namespace: str) -> list[str]:
     return sorted(name for name in store.tables() if name.startswith(namespace + "."))
 
 
+def register_catalog(store: TableStore, namespaces: tuple[str, ...] = ("oltp", "olap")) -> list[str]:
+    """Expose the committed warehouse tables in the session catalog as ``<namespace>.<table>``.
+
+    Each namespace becomes a database whose folder lies under the store root, and each table an
+    external Parquet table over its current version, so ``spark.sql`` can join them. Run it
+    again after a commit to point the tables at their new versions. Returns the table names.
+    """
+    spark = store.spark
+    names = []
+    for namespace in namespaces:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{store.root}/catalog/{namespace}'")
+        for name in list_tables(store, namespace):
+            path, fmt = store.tables()[name]
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+            names.append(name)
+    return names
+
+
 def persistent_tables(store: TableStore) -> DataFrame:
     """Rows of every persistent table: processed, baselines and warehouse (0 when absent)."""
     held = store.tables()

@@ -173,3 +173,17 @@ def test_amount_too_large_for_the_warehouse_fails(spark):
     ok = spark.createDataFrame([(1, 1, 1, 2.675, dt.datetime(2024, 1, 1))], df.schema)
     row = to_warehouse_types(ok, "transactions").first()
     assert str(row["amount"]) == "2.68" and row["timestamp"] == dt.datetime(2024, 1, 1)
+
+
+def test_committed_tables_answer_sql(spark, scratch_dir):
+    configure(spark)
+    store = TableStore(spark, scratch_dir)
+    daily = spark.createDataFrame([(20240101, 2.5, 3, 2, dt.date(2024, 1, 1))], "date_key int, revenue double, num_transactions bigint, active_users bigint, date date")
+    dates = spark.createDataFrame([(20240101, dt.date(2024, 1, 1), 2024, 1, 1, 1, 1)], "date_sk int, date date, year int, quarter int, month int, week int, day_of_week int")
+    store.commit({"olap.fact_daily_sales": store.stage("d", daily), "olap.dim_date": store.stage("t", dates)})
+    assert sorted(pipeline.register_catalog(store)) == ["olap.dim_date", "olap.fact_daily_sales"]
+    row = spark.sql(
+        "SELECT s.date_key, s.revenue FROM olap.fact_daily_sales s JOIN olap.dim_date d ON s.date_key = d.date_sk "
+        "WHERE d.date = DATE'2024-01-01'"
+    ).first()
+    assert (row["date_key"], row["revenue"]) == (20240101, 2.5)
