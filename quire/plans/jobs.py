@@ -8,8 +8,6 @@ latest purchases of the shop's largest account and a year of daily trend up to 2
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from quire.operators.merge import upsert
 from quire.operators.ordered import keep_last
 from quire.plans import api, pipeline
 from quire.plans.batch import SalesBatch
-from quire.session import configure, materialize
+from quire.session import configure, new_run_folder
 from quire.sources import exports
 from quire.sources.store import TableStore
 
@@ -259,23 +257,12 @@ def insert_new_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The nine tables a load of ``folder`` would write, materialised once for the many checks."""
+    """The nine tables a load of ``folder`` would write, written once to scratch for the checks."""
     b = _batch(spark, folder, materialize=True)
-    seed = {d: exports.read_table(spark, folder, t) for d, t in exports.WAREHOUSE_SEED.items()}
-    tables = {
-        "oltp.users": upsert(seed["users"], _merge_source(b, "users"), ["id"]),
-        "oltp.books": upsert(seed["books"], _merge_source(b, "books"), ["book_id"]),
-        "oltp.transactions": upsert(seed["transactions"], _merge_source(b, "transactions"), ["transaction_id"]),
-        "olap.dim_user": b.dim_user,
-        "olap.dim_book": b.dim_book,
-        "olap.dim_date": b.dim_date,
-        "olap.fact_transactions": b.fact_transactions,
-        "olap.fact_daily_sales": b.daily_sales,
-        "olap.fact_book_sales": b.book_sales,
-    }
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        copies = {name: pool.submit(materialize, df) for name, df in tables.items()}
-        return {name: f.result() for name, f in copies.items()}
+    store = TableStore(spark, new_run_folder(spark, "load-tables"))
+    store.commit({table: (exports.table_path(folder, exports.WAREHOUSE_SEED[d]), "parquet") for d, (table, _) in pipeline.OLTP.items()})
+    staged = pipeline.stage_warehouse(store, b.cleaned_tables())
+    return {name: spark.read.parquet(path) for name, (path, _) in staged.items()}
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

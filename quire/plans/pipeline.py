@@ -146,6 +146,12 @@ def schema_drift_gate(spark: SparkSession, folder: str, state_root: str | None =
 
 def warehouse_tables(store: TableStore, cleaned: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The nine tables a load writes, as plans over the cleaned tables and the current oltp."""
+    tables = _tables_before_fact(store, cleaned)
+    tables["olap.fact_transactions"] = star.fact_transactions(cleaned["transactions"], tables["olap.dim_user"], tables["olap.dim_book"])
+    return tables
+
+
+def _tables_before_fact(store: TableStore, cleaned: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     users, books, sales = cleaned["users"], cleaned["books"], cleaned["transactions"]
     sources = {
         "users": to_warehouse_types(keep_last(users, ["id"], "file_row"), "users"),
@@ -153,13 +159,11 @@ def warehouse_tables(store: TableStore, cleaned: Mapping[str, DataFrame]) -> dic
         "transactions": to_warehouse_types(keep_last(sales, ["transaction_id"], "file_row"), "transactions"),
     }
     tables = {table: upsert(store.read(table), sources[ds], keys) for ds, (table, keys) in OLTP.items()}
-    dim_user, dim_book, dim_date = star.dim_user(users), star.dim_book(books), star.dim_date(sales)
     tables.update(
         {
-            "olap.dim_user": dim_user,
-            "olap.dim_book": dim_book,
-            "olap.dim_date": dim_date,
-            "olap.fact_transactions": star.fact_transactions(sales, dim_user, dim_book),
+            "olap.dim_user": star.dim_user(users),
+            "olap.dim_book": star.dim_book(books),
+            "olap.dim_date": star.dim_date(sales),
             "olap.fact_daily_sales": summaries.daily_sales(sales),
             "olap.fact_book_sales": summaries.book_sales(sales),
         }
@@ -167,6 +171,26 @@ def warehouse_tables(store: TableStore, cleaned: Mapping[str, DataFrame]) -> dic
     return tables
 
 
+def stage_warehouse(store: TableStore, cleaned: Mapping[str, DataFrame], names: tuple[str, ...] = WAREHOUSE) -> dict[str, tuple[str, str]]:
+    """Stage the named warehouse tables; the fact is built from the staged dimensions.
+
+    Everything but the fact is independent and staged side by side; the fact then reads the
+    written dimensions, so its keys come from the very rows the dimensions hold.
+    """
+    plans = _tables_before_fact(store, cleaned)
+    first = {n: plans[n] for n in names if n != "olap.fact_transactions"}
+    if "olap.fact_transactions" in names:
+        first.setdefault("olap.dim_user", plans["olap.dim_user"])
+        first.setdefault("olap.dim_book", plans["olap.dim_book"])
+    staged = store.stage_all(first)
+    if "olap.fact_transactions" in names:
+        spark = store.spark
+        dims = {n: spark.read.parquet(staged[n][0]) for n in ("olap.dim_user", "olap.dim_book")}
+        fact = star.fact_transactions(cleaned["transactions"], dims["olap.dim_user"], dims["olap.dim_book"])
+        staged["olap.fact_transactions"] = store.stage("olap.fact_transactions", fact)
+    return {n: staged[n] for n in names}
+
+
 def run_load(store: TableStore, cleaned: Mapping[str, DataFrame]) -> tuple[dict[str, int], bool, DataFrame]:
     """Stage the nine tables, check every rule on the staged data, and commit only if all pass.
 
@@ -174,8 +198,7 @@ def run_load(store: TableStore, cleaned: Mapping[str, DataFrame]) -> tuple[dict[
     it was. The oltp tables are merged in parent-first order and all nine commit together.
     """
     spark = store.spark
-    plans = warehouse_tables(store, cleaned)
-    staged = store.stage_all({name: plans[name] for name in WAREHOUSE})
+    staged = stage_warehouse(store, cleaned)
     written = {name: spark.read.parquet(path) for name, (path, _) in staged.items()}
     report = integrity.integrity_report(written)
     verdict = spark.createDataFrame(report.collect(), report.schema)
@@ -211,8 +234,7 @@ def warehouse_load(spark: SparkSession, folder: str, state_root: str | None = No
 def olap_rebuild(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     """Replace the six analytical tables with those of the current batch, together."""
     store = open_store(spark, folder, state_root)
-    plans = warehouse_tables(store, SalesBatch(spark, folder, materialize=True).cleaned_tables())
-    staged = store.stage_all({name: plans[name] for name in OLAP})
+    staged = stage_warehouse(store, SalesBatch(spark, folder, materialize=True).cleaned_tables(), OLAP)
     counts = {name: spark.read.parquet(path).count() for name, (path, _) in staged.items()}
     store.commit(staged)
     return _counts(spark, [(n, counts[n]) for n in OLAP], "table string, rows bigint")
