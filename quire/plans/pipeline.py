@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,23 +172,25 @@ def _tables_before_fact(store: TableStore, cleaned: Mapping[str, DataFrame]) ->
     return tables
 
 
-def stage_warehouse(store: TableStore, cleaned: Mapping[str, DataFrame], names: tuple[str, ...] = WAREHOUSE) -> dict[str, tuple[str, str]]:
+def stage_warehouse(store: TableStore, cleaned: Mapping[str, DataFrame], names: tuple[str, ...] = WAREHOUSE, *, parallel: int = 4) -> dict[str, tuple[str, str]]:
     """Stage the named warehouse tables; the fact is built from the staged dimensions.
 
-    Everything but the fact is independent and staged side by side; the fact then reads the
-    written dimensions, so its keys come from the very rows the dimensions hold.
+    The tables are independent except for the fact, so they are staged side by side, the two
+    dimensions first; the fact starts as soon as both are written and reads them, so its keys
+    come from the very rows the dimensions hold.
     """
     plans = _tables_before_fact(store, cleaned)
-    first = {n: plans[n] for n in names if n != "olap.fact_transactions"}
-    if "olap.fact_transactions" in names:
-        first.setdefault("olap.dim_user", plans["olap.dim_user"])
-        first.setdefault("olap.dim_book", plans["olap.dim_book"])
-    staged = store.stage_all(first)
-    if "olap.fact_transactions" in names:
-        spark = store.spark
-        dims = {n: spark.read.parquet(staged[n][0]) for n in ("olap.dim_user", "olap.dim_book")}
-        fact = star.fact_transactions(cleaned["transactions"], dims["olap.dim_user"], dims["olap.dim_book"])
-        staged["olap.fact_transactions"] = store.stage("olap.fact_transactions", fact)
+    wants_fact = "olap.fact_transactions" in names
+    dims = ("olap.dim_user", "olap.dim_book")
+    order = [n for n in dims if wants_fact or n in names] + [n for n in names if n not in dims and n != "olap.fact_transactions"]
+    spark = store.spark
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {n: pool.submit(store.stage, n, plans[n]) for n in order}
+        if wants_fact:
+            written = {n: spark.read.parquet(futures[n].result()[0]) for n in dims}
+            fact = star.fact_transactions(cleaned["transactions"], written["olap.dim_user"], written["olap.dim_book"])
+            futures["olap.fact_transactions"] = pool.submit(store.stage, "olap.fact_transactions", fact)
+        staged = {n: f.result() for n, f in futures.items()}
     return {n: staged[n] for n in names}
 
 
