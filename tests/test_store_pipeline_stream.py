@@ -187,3 +187,23 @@ def test_committed_tables_answer_sql(spark, scratch_dir):
         "WHERE d.date = DATE'2024-01-01'"
     ).first()
     assert (row["date_key"], row["revenue"]) == (20240101, 2.5)
+
+
+def test_stream_resumes_after_a_stop_without_losing_or_repeating_lines(spark, scratch_dir):
+    folder = os.path.join(data_root(), "sf0.001")
+    configure(spark)
+    arrivals = os.path.join(scratch_dir, "arrivals")
+    raw = spark.read.parquet(os.path.join(folder, "shop_transactions.parquet"))
+    cuts = [0, 700, 1500, 2500]
+    parts = [raw.where((F.col("file_row") >= lo) & (F.col("file_row") < hi)) for lo, hi in zip(cuts, cuts[1:])]
+    users = jobs.clean_users(spark, folder)
+    state = os.path.join(scratch_dir, "state")
+    for i, part in enumerate(parts[:2]):
+        part.coalesce(1).write.parquet(os.path.join(arrivals, f"shop_transactions-{i:03d}.parquet"))
+    first = sales_stream.run_clean_stream(spark, sales_stream.export_stream(spark, arrivals), users, state).count()
+    # The job stops here; a later file arrives and the same job starts again on the same state.
+    parts[2].coalesce(1).write.parquet(os.path.join(arrivals, "shop_transactions-002.parquet"))
+    resumed = sales_stream.run_clean_stream(spark, sales_stream.export_stream(spark, arrivals), users, state)
+    expected = jobs.clean_transactions(spark, folder)
+    assert 0 < first < expected.count()
+    assert sorted(resumed.collect()) == sorted(expected.collect())
