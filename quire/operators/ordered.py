@@ -47,9 +47,8 @@ def forward_fill(
     ``filled_flag`` names a boolean column that is true exactly when the value was taken from
     an earlier row. The result does not depend on the partitioning of ``df``.
     """
-    if width is None:
-        width = fill_width(df, order)
-    bucket = F.floor(F.col(order) / F.lit(width)).alias("_fill_bucket")
+    width_col = fill_width(df, order) if width is None else F.lit(width)
+    bucket = F.floor(F.col(order) / width_col).alias("_fill_bucket")
     staged = df.withColumn("_fill_bucket", bucket)
 
     # Within a bucket: the last non-null value up to and including this row.
@@ -79,11 +78,15 @@ def forward_fill(
     return out.select(*[c for c in df.columns] + ([filled_flag] if filled_flag else []))
 
 
-def fill_width(df: DataFrame, order: str) -> int:
-    """Bucket width for ``forward_fill`` from the range of the order column (one small pass)."""
-    low, high = df.agg(F.min(order), F.max(order)).first()
-    span = 0 if low is None else int(high) - int(low) + 1
-    return int(min(FILL_MAX_WIDTH, max(FILL_MIN_WIDTH, -(-span // FILL_TARGET_BUCKETS))))
+def fill_width(df: DataFrame, order: str) -> Column:
+    """Bucket width for ``forward_fill`` from the range of the order column.
+
+    A scalar subquery: Spark evaluates it once, within the job that runs the fill, so building
+    the plan runs nothing.
+    """
+    span = df.agg(F.max(order) - F.min(order) + F.lit(1)).scalar()
+    target = F.ceil(span / F.lit(FILL_TARGET_BUCKETS))
+    return F.coalesce(F.least(F.lit(FILL_MAX_WIDTH), F.greatest(F.lit(FILL_MIN_WIDTH), target)), F.lit(FILL_MIN_WIDTH))
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
