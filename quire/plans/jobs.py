@@ -9,7 +9,6 @@ latest purchases of the shop's largest account and a year of daily trend up to 2
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quire.operators import cleaning, drift, integrity, summaries
 from quire.operators import star as star_ops
