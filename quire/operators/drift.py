@@ -62,9 +62,12 @@ def schema_diff(current: DataFrame, baselines: DataFrame) -> DataFrame:
         "dataset", "name", F.col("type").alias("_b_type"), F.coalesce(F.col("nullable"), F.lit(False)).alias("_b_null")
     )
     cur = current.select("dataset", "name", F.col("type").alias("_c_type"), F.col("nullable").alias("_c_null"))
-    cur = cur.join(base.select("dataset").distinct(), "dataset", "left_semi")
     both = base.join(cur, ["dataset", "name"], "full_outer")
     in_base, in_cur = F.col("_b_type").isNotNull(), F.col("_c_type").isNotNull()
+    # Only datasets with a baseline are compared; a profile has one row per column, so the
+    # window over a dataset spans its columns.
+    has_base = F.max(in_base.cast("int")).over(Window.partitionBy("dataset"))
+    both = both.withColumn("_has_base", has_base).where(F.col("_has_base") == F.lit(1))
     none = F.lit(None).cast("string")
     changes = F.array(
         F.when(~in_base, F.struct(F.lit("added").alias("change"), none.alias("from"), none.alias("to"))),
