@@ -97,3 +97,24 @@ def test_transform_result_does_not_depend_on_shuffle_width(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
 
+
+
+NESTED_LOOP_NODES = ("BroadcastNestedLoopJoin", "CartesianProduct")
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_transactions", "rejected_transactions", "latest_transaction_rows", "daily_sales", "book_sales",
+        "approx_daily_active_users", "approx_book_unique_buyers", "dim_user", "dim_book", "dim_date",
+        "fact_transactions", "star_purchases", "unloadable_transactions", "monthly_sales", "top_books_star",
+        "user_purchases_star", "schema_diff", "drift_highlights", "upsert_transactions", "upsert_book_prices",
+        "integrity_report", "load_metrics", "revenue_reconciliation", "null_counts",
+    ],
+)
+def test_no_report_joins_all_pairs(spark, name):
+    folder = os.path.join(data_root(), "sf0.001")
+    df = getattr(jobs, name)(spark, folder)
+    df.collect()
+    plan = plan_text(df)
+    assert not any(node in plan for node in NESTED_LOOP_NODES + PYTHON_NODES)
