@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.plans import api, pipeline
+from quire.operators.star import star_purchases
 from quire.plans.batch import SalesBatch
 from quire.sources.store import TableStore
 
 WAREHOUSE_TABLES = {"daily": "olap.fact_daily_sales", "books": "olap.fact_book_sales", "dim_book": "olap.dim_book", "dim_date": "olap.dim_date"}
 PROCESSED_TABLES = {"daily": "daily_sales", "books": "top_book"}
+WAREHOUSE_STAR = {"fact": "olap.fact_transactions", "dim_user": "olap.dim_user", "dim_book": "olap.dim_book", "dim_date": "olap.dim_date"}
+PROCESSED_SALES = {"sales": "transactions_clean"}
 
 
 class SourceUnavailable(RuntimeError):
@@ -39,12 +42,19 @@ def resolve(store: TableStore | None, names: dict[str, str]) -> dict[str, DataFr
         return None
 
 
-def serve(warehouse: TableStore | None, processed: TableStore | None, star: Callable, flat: Callable) -> DataFrame:
+def serve(
+    warehouse: TableStore | None,
+    processed: TableStore | None,
+    star: Callable,
+    flat: Callable,
+    warehouse_tables: dict[str, str] = WAREHOUSE_TABLES,
+    processed_tables: dict[str, str] = PROCESSED_TABLES,
+) -> DataFrame:
     """Answer with ``star(tables)`` from the warehouse, else ``flat(tables)`` from the files."""
-    tables = resolve(warehouse, WAREHOUSE_TABLES)
+    tables = resolve(warehouse, warehouse_tables)
     if tables is not None:
         return star(tables).withColumn("source", F.lit("warehouse"))
-    tables = resolve(processed, PROCESSED_TABLES)
+    tables = resolve(processed, processed_tables)
     if tables is not None:
         return flat(tables).withColumn("source", F.lit("processed"))
     raise SourceUnavailable("no warehouse and no processed tables to answer from")
@@ -68,6 +78,17 @@ def sales_on_date(warehouse: TableStore | None, processed: TableStore | None, da
     )
 
 
+def user_purchases(warehouse: TableStore | None, processed: TableStore | None, user_id: int, limit: int = api.PURCHASES_DEFAULT) -> DataFrame:
+    return serve(
+        warehouse,
+        processed,
+        lambda t: api.user_purchases_star(star_purchases(t["fact"], t["dim_user"], t["dim_book"], t["dim_date"]), user_id, limit),
+        lambda t: api.user_purchases_flat(t["sales"], user_id, limit),
+        WAREHOUSE_STAR,
+        PROCESSED_SALES,
+    )
+
+
 def source_fallback_read(spark: SparkSession, folder: str, state_root: str | None = None, limit: int = 10) -> DataFrame:
     """Best sellers of the batch in ``folder``, served after the nightly transform.
 

@@ -207,3 +207,28 @@ def test_stream_resumes_after_a_stop_without_losing_or_repeating_lines(spark, sc
     expected = jobs.clean_transactions(spark, folder)
     assert 0 < first < expected.count()
     assert sorted(resumed.collect()) == sorted(expected.collect())
+
+
+def test_purchase_requests_fall_back_to_the_cleaned_lines(spark, scratch_dir):
+    from quire.plans import fallback
+
+    configure(spark)
+    t = dt.datetime
+    sales = spark.createDataFrame(
+        [(1, 5, 101, 1.0, t(2024, 1, 3), 0), (2, 5, 101, 2.5, t(2024, 1, 2), 1), (3, 6, 101, 3.0, t(2024, 1, 1), 2)],
+        "transaction_id bigint, user_id bigint, book_id bigint, amount double, timestamp timestamp_ntz, file_row bigint",
+    )
+    files = TableStore(spark, os.path.join(scratch_dir, "files"))
+    files.commit({"transactions_clean": files.stage("transactions_clean", sales)})
+    flat = fallback.user_purchases(None, files, 5, 10).orderBy("position").collect()
+    assert [(r["transaction_id"], r["source"]) for r in flat] == [(1, "processed"), (2, "processed")]
+    warehouse = TableStore(spark, os.path.join(scratch_dir, "warehouse"))
+    tables = {
+        "olap.fact_transactions": spark.createDataFrame([(1, 1, 1, 20240103, 1.0), (2, 1, 1, 20240102, 2.5)], "transaction_id bigint, user_sk bigint, book_sk bigint, date_sk int, amount double"),
+        "olap.dim_user": spark.createDataFrame([(1, 5)], "user_sk bigint, user_id bigint"),
+        "olap.dim_book": spark.createDataFrame([(1, 101)], "book_sk bigint, book_id bigint"),
+        "olap.dim_date": spark.createDataFrame([(20240103, dt.date(2024, 1, 3)), (20240102, dt.date(2024, 1, 2))], "date_sk int, date date"),
+    }
+    warehouse.commit({name: warehouse.stage(name, df) for name, df in tables.items()})
+    starred = fallback.user_purchases(warehouse, files, 5, 10).orderBy("position").collect()
+    assert [(r["transaction_id"], r["timestamp"], r["source"]) for r in starred] == [(2, "2024-01-02T00:00:00Z", "warehouse"), (1, "2024-01-03T00:00:00Z", "warehouse")]
