@@ -101,15 +101,16 @@ def repeated_starts(texts: list[bytes], owners: np.ndarray, offsets: np.ndarray,
     text = np.repeat(np.arange(len(texts)), counts)
     start = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
     bucket = buckets[begins[text] + start]
-    places = np.unique(np.stack([bucket, np.unique(owners, return_inverse=True)[1][text], offsets[text] + start]), axis=1)
-    again = np.bincount(places[0], minlength=len(data))[bucket] > 1
+    place = np.unique(owners, return_inverse=True)[1][text] * (offsets.max(initial=0) + len(data)) + offsets[text] + start
+    once = np.unique(place, return_index=True)[1]
+    again = np.bincount(bucket[once], minlength=len(data))[bucket] > 1
     first, last = np.full(len(texts), np.iinfo(np.int64).max), np.full(len(texts), -1)
     np.minimum.at(first, text[again], start[again])
     np.maximum.at(last, text[again], start[again])
     return first, last
 
 
-def refine_buckets(surroundings: DataFrame, length: int, chunk_bytes: int = 1 << 20) -> DataFrame:
+def refine_buckets(surroundings: DataFrame, length: int, chunk_bytes: int = 1 << 19) -> DataFrame:
     """``doc_id, first, past`` of the repeated bytes around anchors that share a q-gram (``gram``, ``doc_id``, ``from``, ``bytes``)."""
     id_type = surroundings.schema["doc_id"].dataType.simpleString()
 
