@@ -23,7 +23,7 @@ from quire.llm.batches import SLICE_ROWS
 
 # Split pattern of the GPT-2 family; every match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 250_000
+REMEMBERED_PIECES = 400_000
 
 
 class PieceIds(dict):
