@@ -105,6 +105,7 @@ def expected_pairs(total: int, both: np.ndarray, group: list[int], distance: int
 
 def probe_plan(total: int, both: np.ndarray, distance: int) -> list[tuple[list[int], int]]:
     """Parts (their bits and threshold, -1 for unused) with the least estimated work."""
+    total = max(total, 1)
     best = (float("inf"), [])
     for parts in range(1, distance + 2):
         groups = grouped_bits(total, both, parts)
