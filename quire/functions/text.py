@@ -36,10 +36,15 @@ def signup_date(c: Column) -> Column:
     return F.to_date(repaired, DATE_PATTERN)
 
 
+def _strict_number(c: Column) -> Column:
+    """Digits as a number. A cast alone would also take signs and spaces; they fail like any other text."""
+    return F.when(c.isNull() | c.rlike(r"\A[0-9]+\z"), c).otherwise(F.concat(F.lit("not only digits: "), c)).cast("bigint")
+
+
 def ssn_number(c: Column) -> Column:
     """The invalid marker becomes 0; otherwise dashes go and the digits are read as a number."""
     digits = F.replace(c, F.lit("-"), F.lit(""))
-    return F.when(c == F.lit(INVALID_SSN), F.lit(0).cast("bigint")).otherwise(digits.cast("bigint"))
+    return F.when(c == F.lit(INVALID_SSN), F.lit(0).cast("bigint")).otherwise(_strict_number(digits))
 
 
 def strip_first(c: Column, prefix: str) -> Column:
@@ -49,7 +54,7 @@ def strip_first(c: Column, prefix: str) -> Column:
 
 def user_number(c: Column) -> Column:
     """``USER_<n>`` to the customer id ``n``; null stays null, other text fails."""
-    return strip_first(c, USER_PREFIX).cast("bigint")
+    return _strict_number(strip_first(c, USER_PREFIX))
 
 
 def title_number(c: Column) -> Column:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Forward-fill buckets span a fixed width of the order column. The order column is unique, so
 # no bucket holds more rows than its width, whatever the skew of other columns. The width is
@@ -24,11 +25,8 @@ FILL_MIN_WIDTH = 1 << 12
 FILL_MAX_WIDTH = 1 << 22
 FILL_TARGET_BUCKETS = 1 << 12
 
-# Target rows per bucket when numbering keys, and the number of grid points of the quantile
-# sketch that places the bucket bounds (a power of two, so that any power-of-two bucket count
-# takes every k-th grid point).
+# Target rows per range when numbering keys.
 KEY_BUCKET_ROWS = 1 << 21
-MAX_KEY_BUCKETS = 1024
 
 
 def forward_fill(
@@ -99,6 +97,9 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.dropDuplicates(keys)
+    if not any(isinstance(df.schema[c].dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)) for c in others):
+        # Columns of fixed width are reduced in place by a hash aggregate, without a sort.
+        return df.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in others]).select(*df.columns)
     packed = F.struct(*[F.col(c) for c in others])
     reduced = df.groupBy(*keys).agg(F.max_by(packed, F.col(order)).alias("_last"))
     return reduced.select(*keys, *[F.col("_last")[c].alias(c) for c in others]).select(*df.columns)
@@ -115,43 +116,22 @@ def dense_key(
     """Number the rows 1, 2, ... without gaps in ascending ``key`` order; ``name`` comes first.
 
     ``key`` (with ``tie_breakers``, if given) must be unique and not null. Rows are cut into
-    contiguous key ranges whose bounds come from one quantile sketch (a list of at most
-    ``MAX_KEY_BUCKETS`` numbers is all that reaches the driver). Rows are numbered within their range in parallel, and each range adds the sizes
-    of the ranges before it, from a table with one row per range.
+    contiguous key ranges of about ``rows_per_bucket`` rows, whose bounds come from one quantile
+    sketch, and numbered within their range in parallel. Each range adds the sizes of the ranges
+    before it, from a table with one row per range. The plan is the same at every size.
     """
-    # The size decides the number of buckets; only more than one bucket needs the quantile
-    # grid, whose bounds are every k-th grid point.
-    n = df.count()
-    needed = max(1, -(-n // rows_per_bucket))
-    buckets = 1
-    while buckets < min(needed, MAX_KEY_BUCKETS):
-        buckets *= 2
-    bounds: list[float] = []
-    if buckets > 1:
-        grid = [i / MAX_KEY_BUCKETS for i in range(1, MAX_KEY_BUCKETS)]
-        q = df.agg(F.percentile_approx(F.col(key).cast("double"), grid, 10 * MAX_KEY_BUCKETS)).first()[0]
-        step = MAX_KEY_BUCKETS // buckets
-        bounds = sorted({float(v) for v in q[step - 1 :: step]})
-    splits = [float("-inf")] + bounds + [float("inf")]
-
-    if bounds:
-        staged = df.withColumn("_key_double", F.col(key).cast("double"))
-        staged = Bucketizer(splits=splits, inputCol="_key_double", outputCol="_key_bucket").transform(staged)
-    else:
-        staged = df.withColumn("_key_bucket", F.lit(0.0))
+    ranges = df.count() // rows_per_bucket + 1
+    shares = [i / ranges for i in range(1, ranges)] or [0.5]
+    bounds = df.agg(F.percentile_approx(F.col(key).cast("double"), shares, max(10_000, 10 * ranges))).first()[0]
+    splits = [float("-inf"), *sorted(set(bounds or [0.0])), float("inf")]
+    staged = df.withColumn("_key_double", F.col(key).cast("double"))
+    staged = Bucketizer(splits=splits, inputCol="_key_double", outputCol="_key_bucket").transform(staged)
     within = Window.partitionBy("_key_bucket").orderBy(key, *tie_breakers)
     staged = staged.withColumn("_key_rank", F.row_number().over(within))
 
-    if not bounds:
-        # One range (at most rows_per_bucket rows): the rank is the key.
-        return staged.withColumn(name, F.col("_key_rank").cast("bigint")).select(name, *df.columns)
-
     sizes = staged.groupBy("_key_bucket").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy("_key_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_key_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-
-    # One row per range, at most MAX_KEY_BUCKETS rows: a proven bound, so broadcasting is safe.
-    out = staged.join(F.broadcast(offsets), "_key_bucket")
+    out = staged.join(offsets, "_key_bucket")
     out = out.withColumn(name, (F.col("_offset") + F.col("_key_rank")).cast("bigint"))
     return out.select(name, *df.columns)
-

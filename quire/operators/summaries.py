@@ -2,7 +2,7 @@
 
 All of them are hash aggregates with map-side partial aggregation, so a hot title or a hot day
 is combined on each executor before the shuffle. Exact distinct counts add one shuffle on
-(group, customer); the approximate variants use a HyperLogLog++ sketch instead.
+(group, customer); the approximate variants use one theta sketch per group instead.
 """
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from quire.functions.calendar import date_key
 
-# Relative standard deviation of the approximate distinct counts: 1%, so a 5% bound is five
-# standard errors. Below EXACT_BELOW customers a group is counted exactly instead.
-APPROX_RSD = 0.01
-EXACT_BELOW = 2000
+# Customers that a sketch keeps per group, as a power of two: up to so many it counts exactly, beyond
+# that its standard error is below 1%.
+SKETCH_SIZE_LOG2 = 14
 
 
 def _sale_date() -> F.Column:
@@ -43,40 +42,19 @@ def book_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def _sketched_distinct(sales: DataFrame, key: F.Column, count_name: str, est_name: str, rsd: float, exact_below: int) -> DataFrame:
-    """Line counts and distinct customers per key: a sketch for big groups, exact for small ones.
-
-    A HyperLogLog++ sketch loses a customer whenever two share a register, which is a large
-    relative error in a group of a few dozen customers. Groups whose estimate is below
-    ``exact_below`` are therefore counted exactly; the exact pass only sees the lines of those
-    groups, at most ``exact_below`` distinct customers each, so its shuffle stays bounded while
-    big groups (a best seller, a busy day) never go through a distinct pass.
-    """
-    keyed = sales.select(key.alias("_key"), "user_id")
-    est = keyed.groupBy("_key").agg(
-        F.count(F.lit(1)).alias(count_name),
-        F.approx_count_distinct("user_id", rsd).alias("_est"),
-    )
-    small = est.where(F.col("_est") < exact_below).select(F.col("_key").alias("_small"))
-    exact = (
-        keyed.join(small, keyed["_key"].eqNullSafe(small["_small"]), "left_semi")
-        .groupBy(F.col("_key").alias("_exact_key"))
-        .agg(F.count_distinct("user_id").alias("_exact"))
-    )
-    joined = est.join(exact, est["_key"].eqNullSafe(exact["_exact_key"]), "left")
-    return joined.select("_key", count_name, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(est_name))
+def _estimated_customers() -> F.Column:
+    """One theta sketch per group: merged on every executor before the shuffle, whatever the group's size."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg("user_id", SKETCH_SIZE_LOG2)).cast("double")
 
 
-def approx_daily_active_users(sales: DataFrame, rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_daily_active_users(sales: DataFrame) -> DataFrame:
     """Daily line counts with an estimate of distinct customers, within 5% on every day."""
-    out = _sketched_distinct(sales, F.to_date("timestamp"), "num_transactions", "active_users_est", rsd, exact_below)
-    return out.select(F.col("_key").alias("date"), "num_transactions", "active_users_est")
+    return sales.groupBy(_sale_date()).agg(F.count(F.lit(1)).alias("num_transactions"), _estimated_customers().alias("active_users_est"))
 
 
-def approx_book_unique_buyers(sales: DataFrame, rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_book_unique_buyers(sales: DataFrame) -> DataFrame:
     """Per-title line counts with an estimate of distinct buyers, within 5% on every title."""
-    out = _sketched_distinct(sales, F.col("book_id"), "num_sales", "unique_buyers_est", rsd, exact_below)
-    return out.select(F.col("_key").alias("book_id"), "num_sales", "unique_buyers_est")
+    return sales.groupBy("book_id").agg(F.count(F.lit(1)).alias("num_sales"), _estimated_customers().alias("unique_buyers_est"))
 
 
 def best_first(summary: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from quire.functions.calendar import cents, to_text
 TOP_BOOKS_DEFAULT, TOP_BOOKS_MAX = 5, 100
 PURCHASES_DEFAULT, PURCHASES_MAX = 100, 5000
 TREND_DEFAULT = 365
+# Digits of summed revenue: a best seller outgrows the precision of single amounts.
+SUMMARY_DIGITS = 38
 
 
 def parse_day(text: str) -> dt.date:
@@ -40,11 +42,11 @@ def _positioned(df: DataFrame, *order) -> DataFrame:
 
 def loaded_daily_sales(daily: DataFrame) -> DataFrame:
     """The daily summary as the warehouse stores it: revenue rounded to cents."""
-    return daily.withColumn("revenue", cents(F.col("revenue")).cast("double"))
+    return daily.withColumn("revenue", cents(F.col("revenue"), SUMMARY_DIGITS).cast("double"))
 
 
 def loaded_book_sales(summary: DataFrame) -> DataFrame:
-    return summary.withColumn("revenue", cents(F.col("revenue")).cast("double"))
+    return summary.withColumn("revenue", cents(F.col("revenue"), SUMMARY_DIGITS).cast("double"))
 
 
 def sales_on_date_star(daily_loaded: DataFrame, dim_date: DataFrame, date: str) -> DataFrame:

@@ -253,6 +253,7 @@ def run_daily(store: TableStore, batch: SalesBatch) -> list[tuple[int, str, str]
         run_transform(store, batch)
         stages.append("done")
     except Exception:
+        log.exception("the transform failed; validation and load are skipped")
         stages.append("failed")
     if stages[-1] == "done":
         gate, _ = run_validation(store, processed_tables(store))
@@ -312,7 +313,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("state", help="shared folder that holds the processed, baseline and warehouse tables")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("quire-daily").getOrCreate()
-    stages = run_daily(open_store(spark, args.exports, args.state), SalesBatch(spark, args.exports))
+    store = open_store(spark, args.exports, args.state)
+    stages = run_daily(store, SalesBatch(spark, args.exports))
+    register_catalog(store)
     for position, stage, status in stages:
         print(f"{position} {stage}: {status}")
     return 0 if all(status == "done" for _, _, status in stages) else 1

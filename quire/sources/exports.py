@@ -68,9 +68,9 @@ def read_csv_export(spark: SparkSession, path: str, order_column: str = "file_ro
     # Files sort by path; the list of files is short, so ranking it in one partition is cheap.
     files = located.select("_file").distinct()
     files = files.withColumn("_file_rank", F.row_number().over(Window.orderBy("_file")))
-    located = located.join(F.broadcast(files), "_file")
+    located = located.join(files, "_file")
     # Splits of a file sort by their start offset and rows of a split by their position in it.
-    located = located.withColumn("_split_key", F.col("_file_rank") * F.lit(1 << 40) + F.col("_split"))
+    located = located.withColumn("_split_key", F.col("_file_rank").cast("decimal(19,0)") * F.lit(1 << 62).cast("decimal(19,0)") + F.col("_split"))
     numbered = dense_key(located, "_split_key", "_row", tie_breakers=("_pos",))
     return numbered.withColumn(order_column, F.col("_row") - 1).drop("_row", "_file", "_split", "_pos", "_file_rank", "_split_key")
 

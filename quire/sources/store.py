@@ -51,7 +51,9 @@ class TableStore:
         try:
             manifests = self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{self.root}/_manifests/*")
             latest = manifests.agg({"seq": "max"}).first()[0]
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return 0, {}
         if latest is None:
             return 0, {}
@@ -91,11 +93,19 @@ class TableStore:
         """Make the staged versions current together; other tables keep their versions."""
         seq, current = self.snapshot()
         merged = {**current, **staged}
-        rows = [(seq + 1, name, path, fmt) for name, (path, fmt) in sorted(merged.items())]
-        manifest = self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
-        manifest.write.mode("errorifexists").json(f"{self.root}/_manifests/{seq + 1:012d}")
-        self._snapshot = (seq + 1, merged)
-        return seq + 1
+        while True:
+            seq += 1
+            rows = [(seq, name, path, fmt) for name, (path, fmt) in sorted(merged.items())]
+            manifest = self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
+            try:
+                manifest.write.mode("errorifexists").json(f"{self.root}/_manifests/{seq:012d}")
+                break
+            except AnalysisException as error:
+                # A job that stopped while it wrote its manifest left this number's folder behind.
+                if error.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
+        self._snapshot = (seq, merged)
+        return seq
 
     def adopt(self, tables: Mapping[str, tuple[str, str]]) -> int:
         """Commit existing read-only tables as the first versions of names not held yet."""

@@ -50,7 +50,9 @@ class BatchTables:
         """All batches of ``name`` before ``batch_id`` (all of them when None), or None."""
         try:
             df = self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return df if batch_id is None else df.where(F.col(BATCH) < batch_id)
 
@@ -78,15 +80,23 @@ def export_stream(spark: SparkSession, folder: str, dataset: str = "transactions
 def clean_batch(state: BatchTables, lines: DataFrame, users_clean: DataFrame, batch_id: int) -> DataFrame:
     """Clean one batch of lines, filling leading missing times from earlier batches.
 
-    Writes the batch's last sale time as the carry for the next batch and returns the batch's
-    cleaned lines (not yet written).
+    Writes the batch's last sale time and line as the carry for the next batch and returns the
+    batch's cleaned lines (not yet written). A batch that begins before the last line of an
+    earlier one fails before anything is written.
     """
     carries = state.latest("carry", batch_id)
-    carry = carries.first()["timestamp"] if carries is not None else None
+    # The time travels as text: a Python datetime would be shifted by the zone of the submitting machine.
+    carry, last_row = carries.select(F.col("timestamp").cast("string"), "last_row").first() if carries is not None else (None, None)
     carry_in = F.lit(carry).cast("timestamp_ntz") if carry is not None else None
+    first_row, newest_row = lines.agg(F.min("file_row"), F.max("file_row")).first()
+    if last_row is not None and first_row is not None and first_row <= last_row:
+        raise ValueError(f"sales lines arrived out of order: a batch begins at file_row {first_row}, after row {last_row}")
     filled = cleaning.filled_transactions(lines, carry_in=carry_in)
     last = filled.where(F.col("timestamp").isNotNull()).agg(F.max_by("timestamp", "file_row").alias("timestamp"))
-    last = last.select(F.coalesce(F.col("timestamp"), F.lit(carry).cast("timestamp_ntz")).alias("timestamp"))
+    last = last.select(
+        F.coalesce(F.col("timestamp"), F.lit(carry).cast("timestamp_ntz")).alias("timestamp"),
+        F.lit(last_row if newest_row is None else newest_row).cast("bigint").alias("last_row"),
+    )
     state.write("carry", batch_id, last)
     return cleaning.keep_sales(filled, users_clean)
 
