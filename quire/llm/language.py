@@ -231,15 +231,13 @@ def fit_models(labelled: DataFrame, texts_per_language: int = 400) -> dict[str,
     letter teach nothing; a language that has no others isn't learned.
     """
     order = Window.partitionBy("lang").orderBy("hash")
-    sample = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("lang", F.xxhash64("text").alias("hash"), "text")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= texts_per_language)
-    )
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", F.xxhash64("text").alias("hash"), "text")
+    # Copies of a text count once, however many there are. The chosen hashes are fewer numbers than the models have.
+    chosen = labelled.select("lang", "hash").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_per_language)
+    sample = labelled.join(F.broadcast(chosen.drop("place")), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        texts = rows.drop_duplicates("hash").sort_values("hash")["text"].tolist()
+        texts = rows.sort_values("hash")["text"].tolist()
         return pd.DataFrame({"lang": rows["lang"].iloc[:1], "model": [pickle.dumps(fit_model(texts))]})
 
     return {row.lang: pickle.loads(row.model) for row in sample.groupBy("lang").applyInPandas(fit, "lang string, model binary").collect()}
