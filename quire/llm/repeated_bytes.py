@@ -21,7 +21,7 @@ from quire.llm.components import saved
 from quire.llm.rolling import SubstringHashes, mix
 
 # Buckets with more different surroundings are refined by Spark's own aggregation, over many tasks.
-LARGEST_LOCAL_BUCKET = 20_000
+LARGEST_LOCAL_BUCKET = 4_000
 
 
 def sliding(values: np.ndarray, width: int, extreme: np.ufunc) -> np.ndarray:
@@ -66,19 +66,26 @@ def anchors(docs: DataFrame, length: int, gram: int) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, f"doc_id {id_type}, at int, gram bigint, around bigint")
 
 
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal keys together, and where in it each new key begins."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    return order, np.r_[keys[:1] == keys[:1], keys[1:] != keys[:-1]]
+
+
 def refined(buckets: np.ndarray, offset: int) -> np.ndarray:
     """Buckets of twice the depth: positions stay together if their buckets ``offset`` bytes later are equal, too.
 
     A position alone in its bucket keeps it; only the others are sorted again. Positions whose later offset lies
     beyond the data get a bucket of their own.
     """
-    sizes = np.bincount(buckets)
-    reach = np.arange(len(buckets)) + offset < len(buckets)
-    open_ = np.flatnonzero((sizes[buckets] > 1) & reach)
-    result = np.arange(len(buckets), dtype=np.int64)
+    repeated = np.bincount(buckets) > 1
+    open_ = np.flatnonzero(repeated[buckets[:-offset]])
+    result = np.arange(len(buckets), dtype=np.int32)
     if len(open_):
-        _, first, again = np.unique(buckets[open_] << 32 | buckets[open_ + offset], return_index=True, return_inverse=True)
-        result[open_] = open_[first][again]
+        order, new = grouped(buckets[open_].astype(np.int64) << 32 | buckets[open_ + offset])
+        members = open_[order]
+        result[members] = members[new][np.cumsum(new) - 1]
     return result
 
 
@@ -91,8 +98,11 @@ def repeated_starts(texts: list[bytes], owners: np.ndarray, offsets: np.ndarray,
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     begins = np.cumsum(sizes) - sizes
-    hashes, every, depth = SubstringHashes(data), np.arange(len(data)), max(1, length // 8)
-    buckets = np.unique(hashes.of(every, np.minimum(every + depth, len(data))), return_inverse=True)[1].astype(np.int64)
+    every, depth = np.arange(len(data)), max(1, length // 8)
+    order, new = grouped(SubstringHashes(data).of(every, np.minimum(every + depth, len(data))))
+    buckets = np.empty(len(data), np.int32)
+    buckets[order] = np.cumsum(new, dtype=np.int32) - 1
+    del every, order, new
     while depth < length:
         offset = min(depth, length - depth)
         buckets = refined(buckets, offset)
@@ -110,7 +120,7 @@ def repeated_starts(texts: list[bytes], owners: np.ndarray, offsets: np.ndarray,
     return first, last
 
 
-def refine_buckets(surroundings: DataFrame, length: int, chunk_bytes: int = 1 << 19) -> DataFrame:
+def refine_buckets(surroundings: DataFrame, length: int, chunk_bytes: int = 1 << 17) -> DataFrame:
     """``doc_id, first, past`` of the repeated bytes around anchors that share a q-gram (``gram``, ``doc_id``, ``from``, ``bytes``)."""
     id_type = surroundings.schema["doc_id"].dataType.simpleString()
 
@@ -126,8 +136,8 @@ def refine_buckets(surroundings: DataFrame, length: int, chunk_bytes: int = 1 <<
         """Rows arrive bucket by bucket; several whole buckets are refined at a time."""
         waiting: list[pa.Table] = []
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                waiting.append(pa.Table.from_batches([batch.slice(at, 1024)]))
+            for at in range(0, batch.num_rows, 256):
+                waiting.append(pa.Table.from_batches([batch.slice(at, 256)]))
                 if sum(t.nbytes for t in waiting) < chunk_bytes:
                     continue
                 rows = pa.concat_tables(waiting)
@@ -144,7 +154,8 @@ def refine_buckets(surroundings: DataFrame, length: int, chunk_bytes: int = 1 <<
 
 def refine_large_buckets(surroundings: DataFrame, length: int) -> DataFrame:
     """The same for buckets too large for one task: every string is a row, and rows are counted before they are shuffled."""
-    starts = surroundings.select("doc_id", "from", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)).alias("start"))
+    dealt = surroundings.repartition("doc_id", "from")
+    starts = dealt.select("doc_id", "from", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)).alias("start"))
     strings = starts.select("doc_id", (F.col("from") + F.col("start")).alias("first"), F.xxhash64(F.substring("bytes", F.col("start") + 1, F.lit(length))).alias("string"))
     strings = strings.distinct()
     again = strings.groupBy("string").count().where("count > 1")
