@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.calendar import date_key
+from quire.functions.text import strip_space
 
 # Customers that a sketch keeps per group, as a power of two: up to so many it counts exactly, beyond
 # that its standard error is below 1%.
@@ -104,6 +105,45 @@ def monthly_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
+def category_sales(fact: DataFrame, dim_book: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Sales by category and period, with subtotals per quarter, year and category and a grand total.
+
+    Categories are compared without case and outer white space. Buyers are distinct at every level, so a
+    subtotal's buyers are not the sum of those below it.
+    """
+    columns = ["category", "year", "quarter", "month"]
+    levels = {"month": 4, "quarter": 3, "year": 2, "category": 1, "total": 0}
+    books = dim_book.select("book_sk", F.lower(strip_space(F.col("category"))).alias("category"))
+    joined = fact.join(books, "book_sk").join(dim_date.select("date_sk", "year", "quarter", "month"), "date_sk")
+    grouped = joined.groupingSets([columns[:n] for n in levels.values()], *columns).agg(
+        F.grouping_id().alias("_level"),
+        F.sum("amount").alias("revenue"),
+        F.count(F.lit(1)).alias("num_sales"),
+        F.count_distinct("user_sk").alias("unique_buyers"),
+    )
+    # grouping_id has a 1 bit for every column, from the right, that a level leaves out.
+    level = F.lit("total")
+    for name, n in levels.items():
+        level = F.when(F.col("_level") == (1 << (4 - n)) - 1, F.lit(name)).otherwise(level)
+    return grouped.select(level.alias("level"), *columns, "revenue", "num_sales", "unique_buyers")
+
+
+def customer_retention(purchases: DataFrame) -> DataFrame:
+    """Customers by the month of their first purchase, followed over the months in which they buy again.
+
+    Lines are first summed per customer and month, so that no window holds more than one customer's months.
+    """
+    monthly = purchases.groupBy("user_id", F.trunc("date", "month").alias("month")).agg(F.sum("amount").alias("revenue"))
+    monthly = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    cohorts = monthly.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue")
+    )
+    # Every customer of a cohort buys in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.select("cohort_month", "months_since", "customers", size.alias("cohort_size"), "revenue")
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table with its row count, and a ``total`` row; ``all_empty`` when total is 0."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows") for name, df in tables.items()]

@@ -183,6 +183,25 @@ MONTHLY_SALES_SQL = _STAR + """
 SELECT d."year", d."month", sum(f.amount) AS revenue, count(*) AS transactions, count(DISTINCT f.user_sk) AS active_users
 FROM fact f JOIN dim_date d USING (date_sk) GROUP BY d."year", d."month" """
 
+CATEGORY_SALES_SQL = _STAR + r"""
+, sold AS (
+  SELECT lower(regexp_replace(b.category, '^[\s\x0B\x{85}\pZ]+|[\s\x0B\x{85}\pZ]+$', '', 'g')) AS category,
+    d."year" AS y, d.quarter AS q, d."month" AS m, f.amount, f.user_sk
+  FROM fact f JOIN dim_book b USING (book_sk) JOIN dim_date d USING (date_sk))
+SELECT CASE GROUPING(category, y, q, m) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' WHEN 7 THEN 'category' ELSE 'total' END AS level,
+  category, y AS "year", q AS quarter, m AS "month", sum(amount) AS revenue, count(*) AS num_sales, count(DISTINCT user_sk) AS unique_buyers
+FROM sold GROUP BY ROLLUP (category, y, q, m)"""
+
+CUSTOMER_RETENTION_SQL = _STAR + """
+, bought AS (
+  SELECT f.user_sk, f.amount, CAST(date_trunc('month', d."date") AS DATE) AS bought_month,
+    min(CAST(date_trunc('month', d."date") AS DATE)) OVER (PARTITION BY f.user_sk) AS cohort_month
+  FROM fact f JOIN dim_date d USING (date_sk)),
+sizes AS (SELECT cohort_month, count(DISTINCT user_sk) AS cohort_size FROM bought GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, bought_month) AS INTEGER) AS months_since,
+  count(DISTINCT user_sk) AS customers, cohort_size, sum(amount) AS revenue
+FROM bought JOIN sizes USING (cohort_month) GROUP BY cohort_month, bought_month, cohort_size"""
+
 # Requests -------------------------------------------------------------------------------
 
 SALES_ON_DATE_FLAT_SQL = _with(_USERS_CLEAN, _TYPED, _FILLED, _SALES, _DAILY) + """
@@ -292,6 +311,8 @@ BY_QUERY = {
     "daily_sales_with_date": DAILY_SALES_WITH_DATE_SQL,
     "book_sales_with_book": BOOK_SALES_WITH_BOOK_SQL,
     "monthly_sales": MONTHLY_SALES_SQL,
+    "category_sales": CATEGORY_SALES_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
     "sales_on_date_flat": SALES_ON_DATE_FLAT_SQL,
     "sales_on_date_star": SALES_ON_DATE_STAR_SQL,
     "top_books_flat": TOP_BOOKS_FLAT_SQL,

@@ -191,6 +191,17 @@ def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.monthly_sales(b.fact_transactions, b.dim_date)
 
 
+def category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by category and month with subtotals at every level, for the category report."""
+    b = _batch(spark, folder, materialize=True)
+    return summaries.category_sales(b.fact_transactions, b.dim_book, b.dim_date)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers come back, by the month of their first purchase."""
+    return summaries.customer_retention(_batch(spark, folder, materialize=True).star_purchases)
+
+
 # Requests --------------------------------------------------------------------------------
 
 
