@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quire.llm.components import saved
 from quire.llm.rolling import SubstringHashes, mix
 
-# Buckets with more different surroundings are refined by Spark's own aggregation, over many tasks.
+# Buckets with more different surroundings are refined by Spark's own aggregation, over many tasks, to the same result.
 LARGEST_LOCAL_BUCKET = 4_000
 
 
@@ -152,14 +152,45 @@ def refine_buckets(surroundings: DataFrame, length: int, chunk_bytes: int = 1 <<
     return surroundings.repartition("gram").sortWithinPartitions("gram").mapInArrow(run, f"doc_id {id_type}, first bigint, past bigint")
 
 
-def refine_large_buckets(surroundings: DataFrame, length: int) -> DataFrame:
-    """The same for buckets too large for one task: every string is a row, and rows are counted before they are shuffled."""
-    dealt = surroundings.repartition("doc_id", "from")
-    starts = dealt.select("doc_id", "from", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)).alias("start"))
-    strings = starts.select("doc_id", (F.col("from") + F.col("start")).alias("first"), F.xxhash64(F.substring("bytes", F.col("start") + 1, F.lit(length))).alias("string"))
-    strings = strings.distinct()
-    again = strings.groupBy("string").count().where("count > 1")
-    return strings.join(again, "string", "left_semi").select("doc_id", F.col("first").cast("long"), (F.col("first") + length).cast("long").alias("past"))
+def refine_large_buckets(surroundings: DataFrame, length: int, reach: int, ways: int = 4) -> DataFrame:
+    """The same for buckets too large for one task; ``at`` is the anchor's place.
+
+    All strings that start within a range share the bytes from its last start to the first string's end. Where these are
+    unique in the bucket, the whole range leaves; where even all bytes of the range occur again, all its strings do. Only
+    what is left is cut into ``ways`` shorter ranges and refined again, down to single strings.
+    """
+    surroundings = saved(surroundings.select("gram", "doc_id", "at", "from", "bytes").distinct())
+    width = ways
+    while width <= reach:
+        width *= ways
+    # Starts count from the anchor, so that the ranges of all members of a bucket lie alike.
+    ranges, found = surroundings.withColumn("start", F.lit(1 - width)), None
+    while width > 1:
+        before, width = width, width // ways
+        parts = ranges.withColumn("start", F.explode(F.sequence(F.col("start"), F.col("start") + (before - width), F.lit(width))))
+        low, high = F.col("at") - F.col("from") + F.col("start"), F.length("bytes") - length
+        parts = parts.where((low + (width - 1) >= 0) & (low <= high))
+        own, every = F.xxhash64("doc_id", "at", "start"), F.substring("bytes", low + 1, F.lit(length + width - 1))
+        parts = saved(
+            parts.select(
+                "doc_id",
+                "at",
+                "start",
+                F.xxhash64("gram", "start", F.substring("bytes", low + width, F.lit(length - width + 1))).alias("core"),
+                F.when((low >= 0) & (low + (width - 1) <= high), F.xxhash64("gram", "start", every)).otherwise(own).alias("whole"),
+            )
+        )
+        alike = parts.groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "start", "core")).alias("one"))
+        start = (F.col("at") + F.col("start")).cast("long")
+        again = parts.join(alike.where("n > 1"), "whole", "left_semi")
+        again = again.select("doc_id", start.alias("first"), (start + (length + width - 1)).alias("past"))
+        found = again if found is None else found.union(again)
+        if width > 1:
+            # One copy of each range stays, for the others to be compared with.
+            ones = alike.select("one.*")
+            rest = ones.join(ones.groupBy("core").count().where("count > 1"), "core", "left_semi")
+            ranges = rest.select("doc_id", "at", "start").join(surroundings, ["doc_id", "at"])
+    return found
 
 
 def repeated_ranges(docs: DataFrame, length: int, gram: int, largest_local: int = LARGEST_LOCAL_BUCKET) -> DataFrame:
@@ -177,11 +208,11 @@ def repeated_ranges(docs: DataFrame, length: int, gram: int, largest_local: int
     places = alike.join(mixed, "gram").select("gram", "different", "one.doc_id", "one.at")
     start = F.greatest(F.col("at") - reach, F.lit(0))
     surroundings = places.join(docs.select("doc_id", F.col("text").cast("binary").alias("text")), "doc_id").select(
-        "gram", "different", "doc_id", start.alias("from"), F.substring("text", start + 1, F.col("at") + length - start).alias("bytes")
+        "gram", "different", "doc_id", "at", start.alias("from"), F.substring("text", start + 1, F.col("at") + length - start).alias("bytes")
     )
     ranges = ranges.union(refine_buckets(surroundings.where(F.col("different") <= largest_local), length))
     if not mixed.where(F.col("different") > largest_local).isEmpty():
-        ranges = ranges.union(refine_large_buckets(surroundings.where(F.col("different") > largest_local), length))
+        ranges = ranges.union(refine_large_buckets(surroundings.where(F.col("different") > largest_local), length, reach))
     return ranges
 
 

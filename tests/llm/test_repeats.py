@@ -25,7 +25,7 @@ def without_repeats(texts, length):
     return result
 
 
-@pytest.mark.parametrize(("length", "largest_local"), [(16, 20_000), (17, 2), (40, 20_000)])
+@pytest.mark.parametrize(("length", "largest_local"), [(16, 20_000), (17, 2), (40, 20_000), (40, 1)])
 def test_repeated_strings_go_and_nothing_else(spark, monkeypatch, length, largest_local):
     rng = random.Random(length)
     passages = ["".join(rng.choice("abc é") for _ in range(rng.randint(3, 60))) for _ in range(12)]
