@@ -7,22 +7,19 @@ small enough for a whole corpus:
 * Of each text only anchors enter the global buckets: q-grams with the smallest hash in some window. Any two equal
   strings of ``length`` bytes have an anchor in common, at the same place.
 * An anchor whose q-gram is unique leaves at once. One whose whole surroundings occur again needs no refinement.
-* Only the rest, at the ends of repeated passages, is refined position by position, bucket by bucket.
+* Only the rest, at the ends of repeated passages, is refined, from ranges of starts down to single strings.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.components import saved
 from quire.llm.rolling import SubstringHashes, mix
 
-# Buckets with more different surroundings are refined by Spark's own aggregation, over many tasks, to the same result.
-LARGEST_LOCAL_BUCKET = 4_000
-
 
 def sliding(values: np.ndarray, width: int, extreme: np.ufunc) -> np.ndarray:
     """Extreme value of every ``width`` neighbours."""
@@ -66,134 +63,59 @@ def anchors(docs: DataFrame, length: int, gram: int) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, f"doc_id {id_type}, at int, gram bigint, around bigint")
 
 
-def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that puts equal keys together, and where in it each new key begins."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    return order, np.r_[keys[:1] == keys[:1], keys[1:] != keys[:-1]]
-
-
-def refined(buckets: np.ndarray, offset: int) -> np.ndarray:
-    """Buckets of twice the depth: positions stay together if their buckets ``offset`` bytes later are equal, too.
-
-    A position alone in its bucket keeps it; only the others are sorted again. Positions whose later offset lies
-    beyond the data get a bucket of their own.
-    """
-    repeated = np.bincount(buckets) > 1
-    open_ = np.flatnonzero(repeated[buckets[:-offset]])
-    result = np.arange(len(buckets), dtype=np.int32)
-    if len(open_):
-        order, new = grouped(buckets[open_].astype(np.int64) << 32 | buckets[open_ + offset])
-        members = open_[order]
-        result[members] = members[new][np.cumsum(new) - 1]
-    return result
-
-
-def repeated_starts(texts: list[bytes], owners: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last start, in each text, of a ``length``-byte string that also stands elsewhere in them; last is -1 if none.
+def refine_buckets(surroundings: DataFrame, length: int, gram: int, ways: int = 4) -> DataFrame:
+    """``doc_id, first, past`` of the repeated bytes around anchors that share a q-gram (``gram``, ``doc_id``, ``at``, ``from``, ``bytes``).
 
-    Text i is part of document ``owners[i]`` from byte ``offsets[i]`` on. Texts of one document may overlap; the same bytes
-    of a document are not a repeat of themselves.
+    All strings that start within a range of places share a core: the bytes from its last start to its first string's end.
+    At first the range holds every string over the anchor, the core is the q-gram and names the bucket. Each step cuts the
+    ranges into ``ways`` shorter ones, whose cores reach further; the new bucket is named by the one before and the bytes
+    that the core gained. A member alone in its bucket leaves. If even all bytes of a range occur again, so do all its
+    strings. The last step has single strings.
     """
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    begins = np.cumsum(sizes) - sizes
-    every, depth = np.arange(len(data)), max(1, length // 8)
-    order, new = grouped(SubstringHashes(data).of(every, np.minimum(every + depth, len(data))))
-    buckets = np.empty(len(data), np.int32)
-    buckets[order] = np.cumsum(new, dtype=np.int32) - 1
-    del every, order, new
-    while depth < length:
-        offset = min(depth, length - depth)
-        buckets = refined(buckets, offset)
-        depth += offset
-    counts = np.maximum(sizes - length + 1, 0)
-    text = np.repeat(np.arange(len(texts)), counts)
-    start = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    bucket = buckets[begins[text] + start]
-    place = np.unique(owners, return_inverse=True)[1][text] * (offsets.max(initial=0) + len(data)) + offsets[text] + start
-    once = np.unique(place, return_index=True)[1]
-    again = np.bincount(bucket[once], minlength=len(data))[bucket] > 1
-    first, last = np.full(len(texts), np.iinfo(np.int64).max), np.full(len(texts), -1)
-    np.minimum.at(first, text[again], start[again])
-    np.maximum.at(last, text[again], start[again])
-    return first, last
-
-
-def refine_buckets(surroundings: DataFrame, length: int, chunk_bytes: int = 1 << 17) -> DataFrame:
-    """``doc_id, first, past`` of the repeated bytes around anchors that share a q-gram (``gram``, ``doc_id``, ``from``, ``bytes``)."""
-    id_type = surroundings.schema["doc_id"].dataType.simpleString()
-
-    def solve(rows: pa.Table) -> pa.RecordBatch:
-        offsets = rows["from"].to_numpy().astype(np.int64)
-        first, last = repeated_starts(rows["bytes"].to_pylist(), rows["doc_id"].to_numpy(), offsets, length)
-        hit = np.flatnonzero(last >= 0)
-        ids = rows["doc_id"].combine_chunks().take(pa.array(hit))
-        ids = ids.combine_chunks() if isinstance(ids, pa.ChunkedArray) else ids
-        return pa.RecordBatch.from_arrays([ids, pa.array(offsets[hit] + first[hit]), pa.array(offsets[hit] + last[hit] + length)], ["doc_id", "first", "past"])
-
-    def run(batches):
-        """Rows arrive bucket by bucket; several whole buckets are refined at a time."""
-        waiting: list[pa.Table] = []
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                waiting.append(pa.Table.from_batches([batch.slice(at, 256)]))
-                if sum(t.nbytes for t in waiting) < chunk_bytes:
-                    continue
-                rows = pa.concat_tables(waiting)
-                grams = rows["gram"].to_numpy()
-                whole = np.searchsorted(grams, grams[-1])
-                waiting = [rows.slice(whole)]
-                if whole:
-                    yield solve(rows.slice(0, whole))
-        if waiting:
-            yield solve(pa.concat_tables(waiting))
-
-    return surroundings.repartition("gram").sortWithinPartitions("gram").mapInArrow(run, f"doc_id {id_type}, first bigint, past bigint")
-
-
-def refine_large_buckets(surroundings: DataFrame, length: int, reach: int, ways: int = 4) -> DataFrame:
-    """The same for buckets too large for one task; ``at`` is the anchor's place.
-
-    All strings that start within a range share the bytes from its last start to the first string's end. Where these are
-    unique in the bucket, the whole range leaves; where even all bytes of the range occur again, all its strings do. Only
-    what is left is cut into ``ways`` shorter ranges and refined again, down to single strings.
-    """
-    surroundings = saved(surroundings.select("gram", "doc_id", "at", "from", "bytes").distinct())
     width = ways
-    while width <= reach:
+    while width <= length - gram:
         width *= ways
     # Starts count from the anchor, so that the ranges of all members of a bucket lie alike.
-    ranges, found = surroundings.withColumn("start", F.lit(1 - width)), None
+    anchor = F.col("at") - F.col("from")
+    ranges, found = surroundings.select("*", F.col("gram").alias("bucket"), F.lit(1 - width).alias("start")), None
+
+    def between(first: Column, past: Column) -> Column:
+        return F.substring("bytes", anchor + first + 1, past - first)
+
     while width > 1:
         before, width = width, width // ways
-        parts = ranges.withColumn("start", F.explode(F.sequence(F.col("start"), F.col("start") + (before - width), F.lit(width))))
-        low, high = F.col("at") - F.col("from") + F.col("start"), F.length("bytes") - length
-        parts = parts.where((low + (width - 1) >= 0) & (low <= high))
-        own, every = F.xxhash64("doc_id", "at", "start"), F.substring("bytes", low + 1, F.lit(length + width - 1))
+        last, end = F.col("start") + (before - 1), F.greatest(F.lit(gram), F.col("start") + length)
+        parts = ranges.select("*", last.alias("old_last"), end.alias("old_end"))
+        parts = parts.withColumn("start", F.explode(F.sequence(F.col("start"), F.col("start") + (before - width), F.lit(width))))
+        start, last = F.col("start"), F.col("start") + (width - 1)
+        latest = F.length("bytes") - length - anchor
+        parts = parts.where((anchor + last >= 0) & (start <= latest))
+        gained = between(last, F.col("old_last")), between(F.col("old_end"), end)
+        every = F.xxhash64("gram", "start", between(start, last + length))
+        own = F.xxhash64("doc_id", "at", "start")
         parts = saved(
             parts.select(
                 "doc_id",
                 "at",
                 "start",
-                F.xxhash64("gram", "start", F.substring("bytes", low + width, F.lit(length - width + 1))).alias("core"),
-                F.when((low >= 0) & (low + (width - 1) <= high), F.xxhash64("gram", "start", every)).otherwise(own).alias("whole"),
+                F.xxhash64("bucket", "start", *gained).alias("bucket"),
+                F.when((anchor + start >= 0) & (last <= latest), every).otherwise(own).alias("whole"),
             )
         )
-        alike = parts.groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "start", "core")).alias("one"))
-        start = (F.col("at") + F.col("start")).cast("long")
+        alike = parts.groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "start", "bucket")).alias("one"))
+        first = (F.col("at") + start).cast("long")
         again = parts.join(alike.where("n > 1"), "whole", "left_semi")
-        again = again.select("doc_id", start.alias("first"), (start + (length + width - 1)).alias("past"))
+        again = again.select("doc_id", first.alias("first"), (first + (length + width - 1)).alias("past"))
         found = again if found is None else found.union(again)
         if width > 1:
             # One copy of each range stays, for the others to be compared with.
             ones = alike.select("one.*")
-            rest = ones.join(ones.groupBy("core").count().where("count > 1"), "core", "left_semi")
-            ranges = rest.select("doc_id", "at", "start").join(surroundings, ["doc_id", "at"])
+            rest = ones.join(ones.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi")
+            ranges = rest.join(surroundings, ["doc_id", "at"])
     return found
 
 
-def repeated_ranges(docs: DataFrame, length: int, gram: int, largest_local: int = LARGEST_LOCAL_BUCKET) -> DataFrame:
+def repeated_ranges(docs: DataFrame, length: int, gram: int) -> DataFrame:
     """``doc_id, first, past``: byte ranges that together are all bytes of strings occurring twice or more."""
     found = anchors(docs, length, gram)
     shared = saved(found.join(found.groupBy("gram").count().where("count > 1"), "gram", "left_semi"))
@@ -204,16 +126,15 @@ def repeated_ranges(docs: DataFrame, length: int, gram: int, largest_local: int
     whole = shared.join(alike.where("n > 1").select("gram", "around"), ["gram", "around"], "left_semi")
     ranges = whole.select("doc_id", F.greatest(F.col("at") - reach, F.lit(0)).cast("long").alias("first"), (F.col("at") + length).cast("long").alias("past"))
     # The others are compared with one copy of each different surroundings of their q-gram.
-    mixed = alike.groupBy("gram").agg(F.count("*").alias("different")).where("different > 1")
-    places = alike.join(mixed, "gram").select("gram", "different", "one.doc_id", "one.at")
+    mixed = alike.groupBy("gram").count().where("count > 1")
+    places = alike.join(mixed, "gram", "left_semi").select("gram", "one.doc_id", "one.at")
     start = F.greatest(F.col("at") - reach, F.lit(0))
     surroundings = places.join(docs.select("doc_id", F.col("text").cast("binary").alias("text")), "doc_id").select(
-        "gram", "different", "doc_id", "at", start.alias("from"), F.substring("text", start + 1, F.col("at") + length - start).alias("bytes")
+        "gram", "doc_id", "at", start.alias("from"), F.substring("text", start + 1, F.col("at") + length - start).alias("bytes")
     )
-    ranges = ranges.union(refine_buckets(surroundings.where(F.col("different") <= largest_local), length))
-    if not mixed.where(F.col("different") > largest_local).isEmpty():
-        ranges = ranges.union(refine_large_buckets(surroundings.where(F.col("different") > largest_local), length, reach))
-    return ranges
+    # Dealt by place once, for all steps of the refinement.
+    surroundings = saved(surroundings.dropDuplicates(["doc_id", "at"]))
+    return ranges.union(refine_buckets(surroundings, length, gram))
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int | None = None) -> DataFrame:

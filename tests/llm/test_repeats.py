@@ -8,7 +8,6 @@ import pytest
 
 from quire.llm.line_dedup import WORD, delete_repeated_lines, drop_repeated_lines
 from quire.llm.repeated_bytes import remove_repeated_bytes
-from quire.llm import repeated_bytes
 from quire.llm.repetition import quality_rules
 
 
@@ -25,14 +24,12 @@ def without_repeats(texts, length):
     return result
 
 
-@pytest.mark.parametrize(("length", "largest_local"), [(16, 20_000), (17, 2), (40, 20_000), (40, 1)])
-def test_repeated_strings_go_and_nothing_else(spark, monkeypatch, length, largest_local):
+@pytest.mark.parametrize("length", [16, 17, 40])
+def test_repeated_strings_go_and_nothing_else(spark, length):
     rng = random.Random(length)
     passages = ["".join(rng.choice("abc é") for _ in range(rng.randint(3, 60))) for _ in range(12)]
     rows = [(i, "".join(rng.choice(passages) for _ in range(rng.randint(0, 8)))) for i in range(120)]
     rows += [(900, None), (901, ""), (902, "a" * 100), (903, "a" * 45), (904, "ab" * 30), (905, "q" * length), (906, "q" * length + "r"), (907, "w" * length)]
-    whole = repeated_bytes.repeated_ranges
-    monkeypatch.setattr(repeated_bytes, "repeated_ranges", lambda docs, n, gram: whole(docs, n, gram, largest_local))
     found = remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"), length).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == without_repeats({i: (t or "").encode() for i, t in rows}, length)
 
