@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.components import saved
 from quire.llm.rolling import SubstringHashes, mix
+from quire.session import materialize
 
 
 def sliding(values: np.ndarray, width: int, extreme: np.ufunc) -> np.ndarray:
@@ -63,7 +63,7 @@ def anchors(docs: DataFrame, length: int, gram: int) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, f"doc_id {id_type}, at int, gram bigint, around bigint")
 
 
-def refine_buckets(surroundings: DataFrame, length: int, gram: int, ways: int = 4) -> DataFrame:
+def refine_buckets(surroundings: DataFrame, length: int, gram: int, ways: int = 6) -> DataFrame:
     """``doc_id, first, past`` of the repeated bytes around anchors that share a q-gram (``gram``, ``doc_id``, ``at``, ``from``, ``bytes``).
 
     All strings that start within a range of places share a core: the bytes from its last start to its first string's end.
@@ -93,7 +93,7 @@ def refine_buckets(surroundings: DataFrame, length: int, gram: int, ways: int =
         gained = between(last, F.col("old_last")), between(F.col("old_end"), end)
         every = F.xxhash64("gram", "start", between(start, last + length))
         own = F.xxhash64("doc_id", "at", "start")
-        parts = saved(
+        parts = materialize(
             parts.select(
                 "doc_id",
                 "at",
@@ -118,9 +118,9 @@ def refine_buckets(surroundings: DataFrame, length: int, gram: int, ways: int =
 def repeated_ranges(docs: DataFrame, length: int, gram: int) -> DataFrame:
     """``doc_id, first, past``: byte ranges that together are all bytes of strings occurring twice or more."""
     found = anchors(docs, length, gram)
-    shared = saved(found.join(found.groupBy("gram").count().where("count > 1"), "gram", "left_semi"))
+    shared = materialize(found.join(found.groupBy("gram").count().where("count > 1"), "gram", "left_semi"))
     alike = shared.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("one"))
-    alike = saved(alike)
+    alike = materialize(alike)
     reach = length - gram
     # Surroundings that occur again as a whole: every string through the anchor does.
     whole = shared.join(alike.where("n > 1").select("gram", "around"), ["gram", "around"], "left_semi")
@@ -132,8 +132,8 @@ def repeated_ranges(docs: DataFrame, length: int, gram: int) -> DataFrame:
     surroundings = places.join(docs.select("doc_id", F.col("text").cast("binary").alias("text")), "doc_id").select(
         "gram", "doc_id", "at", start.alias("from"), F.substring("text", start + 1, F.col("at") + length - start).alias("bytes")
     )
-    # Dealt by place once, for all steps of the refinement.
-    surroundings = saved(surroundings.dropDuplicates(["doc_id", "at"]))
+    # Neighbours share most of their bytes, so in this order they take little room.
+    surroundings = materialize(surroundings.sortWithinPartitions("doc_id", "at"))
     return ranges.union(refine_buckets(surroundings, length, gram))
 
 
