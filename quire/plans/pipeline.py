@@ -35,10 +35,6 @@ LOAD_METRICS = "load_metrics"
 log = logging.getLogger(__name__)
 
 
-class StageFailed(RuntimeError):
-    """A stage refused to complete (drift found or an integrity rule broken)."""
-
-
 def open_store(spark: SparkSession, folder: str, state_root: str | None) -> TableStore:
     """The state store, seeded with the stored baselines and operational tables of ``folder``.
 
@@ -145,13 +141,6 @@ def schema_drift_gate(spark: SparkSession, folder: str, state_root: str | None =
 # Load ------------------------------------------------------------------------------------
 
 
-def warehouse_tables(store: TableStore, cleaned: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The nine tables a load writes, as plans over the cleaned tables and the current oltp."""
-    tables = _tables_before_fact(store, cleaned)
-    tables["olap.fact_transactions"] = star.fact_transactions(cleaned["transactions"], tables["olap.dim_user"], tables["olap.dim_book"])
-    return tables
-
-
 def _tables_before_fact(store: TableStore, cleaned: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     users, books, sales = cleaned["users"], cleaned["books"], cleaned["transactions"]
     sources = {

@@ -27,20 +27,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The three exports by dataset name: ``users``, ``books`` and ``transactions``."""
-    return {dataset: read_table(spark, folder, name) for dataset, name in EXPORTS.items()}
-
-
 def read_export(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     return read_table(spark, folder, EXPORTS[dataset])
 
 
-def read_warehouse_seed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The operational tables as earlier runs left them, by dataset name."""
-    return {dataset: read_table(spark, folder, name) for dataset, name in WAREHOUSE_SEED.items()}
-
-
 def read_baselines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, BASELINES)
 
