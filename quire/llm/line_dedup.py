@@ -3,9 +3,9 @@
 The lines of all documents form sequences of line ids. Prefix doubling ranks the suffixes of these sequences
 by their first 1, 2, 4, ... lines: a suffix's rank over twice as many lines is the pair of its own rank and
 that of the suffix so many lines on. Suffixes that share their first n lines are an interval of the suffix
-array whose longest common prefix is n or more; a suffix alone in its interval leaves the table. Each suffix is
-followed only as deep as its shortest run of ``min_words`` words, because overlapping runs of that kind
-cover exactly the maximal repeated runs with so many words.
+array whose longest common prefix is n or more; a suffix alone in its interval leaves the table. Only tight runs are
+looked up: those of ``min_words`` words or more that have fewer without their first or without their last line. Every
+line of a maximal repeated run with so many words lies in a tight run within it, so these cover exactly the same lines.
 """
 
 from __future__ import annotations
@@ -28,31 +28,32 @@ def text_lines(text: Column) -> Column:
 
 
 def line_suffixes(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per line with a word, numbered by ``line``: its id as ``rank`` and its shortest run of ``min_words`` words.
+    """One row per line with a word, numbered by ``line``: its id as ``rank`` and the tight ``runs`` that begin with it.
 
-    ``depth`` is the run's number of lines with words, null if the text ends before. ``first`` to ``past`` is its range
-    among all lines; lines without a word go with the line above them.
+    A run has its number of lines with words as ``depth`` and ends before the line ``past``, counted like ``first`` among
+    all lines; lines without a word go with the line above them. ``runs`` is null if the text ends before ``min_words``.
     """
 
     def suffixes(text: Column) -> Column:
         def suffix(line: Column, i: Column) -> Column:
-            run = F.aggregate(
+            def longer(sofar: Column, x: Column) -> Column:
+                words = sofar["words"] + x["words"]
+                short = sofar["words"] < min_words
+                return F.struct(
+                    (sofar["least"] + short.cast("int")).alias("least"),
+                    (sofar["most"] + (short | (words - line["words"] < min_words)).cast("int")).alias("most"),
+                    words.alias("words"),
+                )
+
+            # Tight runs from one line have all numbers of lines from ``least`` to ``most``, at most ``min_words``.
+            depths = F.aggregate(
                 F.slice(text["lines"], i + 1, F.lit(min_words)),
-                F.struct(F.lit(0).alias("lines"), F.lit(0).alias("words")),
-                lambda sofar, x: F.when(sofar["words"] >= min_words, sofar).otherwise(
-                    F.struct((sofar["lines"] + 1).alias("lines"), (sofar["words"] + x["words"]).alias("words"))
-                ),
-                lambda r: F.when(r["words"] >= min_words, r["lines"]),
-            )
-            return let(
-                run,
-                lambda depth: F.struct(
-                    line["id"].alias("rank"),
-                    depth.alias("depth"),
-                    line["at"].alias("first"),
-                    F.coalesce(F.get(text["lines"], i + depth)["at"], text["total"]).alias("past"),
-                ),
+                F.struct(F.lit(0).alias("least"), F.lit(0).alias("most"), F.lit(0).alias("words")),
+                longer,
+                lambda r: F.when(r["words"] >= min_words, F.sequence(r["least"], r["most"])),
             )
+            runs = F.transform(depths, lambda n: F.struct(n.alias("depth"), F.coalesce(F.get(text["lines"], i + n)["at"], text["total"]).alias("past")))
+            return F.struct(line["id"].alias("rank"), line["at"].alias("first"), runs.alias("runs"))
 
         return F.transform(text["lines"], suffix)
 
@@ -75,7 +76,7 @@ def shared_ranks(suffixes: DataFrame) -> DataFrame:
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """``doc_id, runs`` for the documents with lines to delete: ranges ``first`` to ``past`` of lines, in order.
 
-    Each range is a shortest run of ``min_words`` words that also begins earlier: in a document with a smaller
+    Each range is a tight run that also begins earlier: in a document with a smaller
     ``doc_id``, or further up in the same one.
     """
     ranks = saved(shared_ranks(line_suffixes(docs, min_words)))
@@ -83,10 +84,11 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     while True:
         # A run of n lines, size <= n < 2 * size, is known by the ranks of its first and last ``size`` lines.
         last = ranks.select("doc_id", F.col("line").alias("end"), F.col("rank").alias("last_rank"))
-        whole = ranks.where(F.col("depth").between(size, 2 * size - 1)).withColumn("end", F.col("line") + F.col("depth") - size)
-        whole = whole.join(last, ["doc_id", "end"]).drop("end")
+        of_size = F.filter("runs", lambda run: run["depth"].between(size, 2 * size - 1))
+        whole = ranks.select("doc_id", "line", "rank", "first", F.explode(of_size).alias("run")).select("doc_id", "line", "rank", "first", "run.*")
+        whole = whole.withColumn("end", F.col("line") + F.col("depth") - size).join(last, ["doc_id", "end"]).drop("end")
         found = whole if found is None else found.unionByName(whole)
-        if ranks.where(F.col("depth") >= 2 * size).isEmpty():
+        if ranks.where(F.exists("runs", lambda run: run["depth"] >= 2 * size)).isEmpty():
             break
         following = ranks.select("doc_id", (F.col("line") - size).alias("line"), F.col("rank").alias("next_rank"))
         longer = ranks.join(following, ["doc_id", "line"]).withColumn("rank", F.xxhash64("rank", "next_rank")).drop("next_rank")
@@ -103,7 +105,7 @@ def cut_runs(text: Column, runs: Column) -> Column:
     """Struct of the text without these runs of lines (``kept``), and its lines, deleted lines and deleted stretches."""
 
     def new_lines(runs: Column, run: Column, i: Column) -> Column:
-        """Lines kept before the run and deleted by it. A run that begins later never ends earlier."""
+        """Lines kept before the run and deleted by it. Of tight runs, one that begins later never ends earlier."""
         before = F.when(i == 0, F.lit(0)).otherwise(F.get(runs, i - 1)["past"])
         return F.struct(F.greatest(run["first"] - before, F.lit(0)).alias("kept"), (run["past"] - F.greatest(run["first"], before)).alias("gone"))
 
@@ -135,9 +137,9 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """``docs`` with its own columns and the shortened texts; a document of which nothing is left goes."""
+    """``docs`` with its own columns and the shortened texts; a document of which no word is left goes."""
     runs = repeated_runs(docs, min_words).withColumnRenamed("doc_id", "in_doc")
     joined = docs.join(runs, docs["doc_id"] == runs["in_doc"], "left")
     text = F.when(runs["runs"].isNull(), docs["text"]).otherwise(cut_runs(docs["text"], runs["runs"])["kept"])
     kept = joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns], runs["runs"].isNotNull().alias("was cut"))
-    return kept.where(~F.col("was cut") | (F.col("text") != "")).drop("was cut")
+    return kept.where(~F.col("was cut") | F.col("text").rlike(WORD)).drop("was cut")

@@ -57,7 +57,6 @@ def lines_kept(rows, min_words):
                     if run in seen:
                         gone |= set(range(filled[a][0], filled[b + 1][0] if b + 1 < len(filled) else len(lines)))
                     seen.add(run)
-                    break
         result[key] = "\n".join(x for k, x in enumerate(lines) if k not in gone), len(lines), len(gone), sum(k - 1 not in gone for k in gone)
     return result
 
@@ -71,6 +70,13 @@ def test_later_copies_of_line_runs_go(spark, min_words):
     assert {r.doc_id: tuple(r)[1:] for r in found} == lines_kept(rows, min_words)
 
 
+def test_copied_passages_go_to_their_last_line(spark):
+    passage = " ".join(f"w{i}" for i in range(60)) + "\nand five more words here"
+    rows = [(1, passage), (2, passage), (3, "\n\n" + passage), (4, passage + "\nnew")]
+    kept = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), 50).collect()
+    assert {r.doc_id: r.text for r in kept} == {1: passage, 4: "new"}
+
+
 def test_dropping_lines_keeps_columns_and_clean_documents(odd_docs, no_docs, odd_texts):
     kept = drop_repeated_lines(odd_docs, 50)
     assert kept.columns == odd_docs.columns
