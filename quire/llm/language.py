@@ -201,26 +201,46 @@ def pieces(begins: np.ndarray, ends: np.ndarray, size: int = 1 << 19) -> Iterato
         yield at, min(at + size, last)
 
 
-def fit_model(texts: list[str]) -> CharacterModel:
-    """Fit on four fifths of the texts and calibrate the rejection on the others (on all, if under ten)."""
-    held = texts[::5] if len(texts) >= 10 else texts
-    fitted = [t for k, t in enumerate(texts) if k % 5] if len(texts) >= 10 else texts
+def fit_and_score(fitted: list[str], held: list[str]) -> tuple[CharacterModel, np.ndarray]:
+    """A model of some texts, and how it explains others: a row of mean, variance and size for each of these."""
     codes, begins, ends = letter_stream(fitted)
     model = CharacterModel.fit(codes, np.concatenate([np.arange(b, e) for b, e in zip(begins, ends)]))
     codes, begins, ends = letter_stream(held)
-    scorer = LanguageScorer({"": model})
-    means, variances, sizes = [], [], []
+    scorer, rows = LanguageScorer({"": model}), []
     for b, e in zip(begins, ends):
         if e > b:
             scores = -scorer.character_scores(codes, np.arange(b, e))[:, 0].astype(np.float64)
-            means.append(scores.mean())
-            variances.append(scores.var())
-            sizes.append(e - b)
-    if means:
-        model.mean, model.per_character = float(np.median(means)), float(np.mean(variances))
-        rest = (np.array(means) - model.mean) ** 2 - model.per_character / np.array(sizes)
-        model.between_texts = float(max(rest.mean(), 1e-4))
-    return model
+            rows.append((scores.mean(), scores.var(), e - b))
+    return model, np.array(rows).reshape(-1, 3)
+
+
+def calibrate(model: CharacterModel, unseen: np.ndarray) -> None:
+    """Set the limits of rejection from the scores of texts that were not fitted; without any, nothing is rejected."""
+    if not len(unseen):
+        model.mean = float("inf")
+        return
+    means, variances, sizes = unseen.T
+    model.mean, model.per_character = float(np.median(means)), float(np.mean(variances))
+    rest = (means - model.mean) ** 2 - model.per_character / sizes
+    model.between_texts = float(max(rest.mean(), 1e-4))
+
+
+def fit_model(texts: list[str]) -> tuple[CharacterModel, np.ndarray]:
+    """A calibrated model, and how models of single texts explain another text (only from three texts on).
+
+    Four fifths of the texts are fitted and the others calibrate the rejection. Under ten texts, all are fitted, and
+    each calibrates it by a model of the others. One or two texts don't tell how texts vary and leave it without limits.
+    """
+    pairs = list(zip(texts, texts[1:] + texts[:1]))[:10] if len(texts) > 2 else []
+    of_one = np.concatenate([np.zeros((0, 3)), *(fit_and_score([one], [other])[1] for one, other in pairs)])
+    if len(texts) >= 10:
+        model, unseen = fit_and_score([t for k, t in enumerate(texts) if k % 5], texts[::5])
+    else:
+        model, _ = fit_and_score(texts, [])
+        others = [texts[:k] + texts[k + 1 :] for k in range(len(texts))] if len(texts) > 2 else []
+        unseen = np.concatenate([np.zeros((0, 3)), *(fit_and_score(rest, [text])[1] for rest, text in zip(others, texts))])
+    calibrate(model, unseen)
+    return model, of_one
 
 
 def fit_models(labelled: DataFrame, texts_per_language: int = 400) -> dict[str, CharacterModel]:
@@ -228,7 +248,8 @@ def fit_models(labelled: DataFrame, texts_per_language: int = 400) -> dict[str,
 
     The sample is the texts with the smallest hashes, so that it depends on the texts alone. Only the
     fitted arrays reach the driver; their size follows the sample, not the table. Texts without a
-    letter teach nothing; a language that has no others isn't learned.
+    letter teach nothing; a language that has no others isn't learned. A language with one or two
+    texts gets the limits that models of single texts have in the other languages.
     """
     order = Window.partitionBy("lang").orderBy("hash")
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", F.xxhash64("text").alias("hash"), "text")
@@ -240,7 +261,12 @@ def fit_models(labelled: DataFrame, texts_per_language: int = 400) -> dict[str,
         texts = rows.sort_values("hash")["text"].tolist()
         return pd.DataFrame({"lang": rows["lang"].iloc[:1], "model": [pickle.dumps(fit_model(texts))]})
 
-    return {row.lang: pickle.loads(row.model) for row in sample.groupBy("lang").applyInPandas(fit, "lang string, model binary").collect()}
+    fitted = {row.lang: pickle.loads(row.model) for row in sample.groupBy("lang").applyInPandas(fit, "lang string, model binary").collect()}
+    of_one = np.concatenate([np.zeros((0, 3)), *(fitted[name][1] for name in sorted(fitted))])
+    for model, own in fitted.values():
+        if not len(own):
+            calibrate(model, of_one)
+    return {name: model for name, (model, _) in fitted.items()}
 
 
 _scorers: dict[int, tuple[object, LanguageScorer]] = {}

@@ -1,5 +1,6 @@
 """Language models, source mixing and license notices."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from quire.llm import queries
@@ -29,6 +30,19 @@ def test_texts_without_a_letter_and_foreign_scripts_are_rejected(spark, sf001, o
     assert {r.lang_pred for r in identify(few, {}).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("n_texts", [1, 2, 3, 4, 9])
+def test_unseen_texts_of_rare_languages_are_accepted(spark, sf001, n_texts):
+    docs = queries.documents(spark, sf001).where("length(text) > 200").dropDuplicates(["text"])
+    spanish = docs.where("lang = 'es'").orderBy("doc_id").limit(n_texts + 60).collect()
+    learned = docs.where("lang in ('de', 'en')").unionByName(spark.createDataFrame(spanish[:n_texts], docs.schema))
+    models = fit_models(learned, texts_per_language=60)
+    unseen = spark.createDataFrame(spanish[n_texts:], docs.schema)
+    assert unseen.where(is_accepted(unseen, models)).count() >= 0.9 * unseen.count() > 0
+    # Made-up text in a script that no model knows.
+    foreign = spark.createDataFrame([(1, "Съешь ещё этих мягких французских булок, да выпей же чаю. " * 5)], "doc_id long, text string")
+    assert foreign.where(is_accepted(foreign, models)).count() == 0
+
+
 def test_shortages_go_to_siblings_before_ancestors(spark):
     # Each document has ten words. Budget 400 of 1,000: half for each form, where source b is short of documents.
     rows = [(i, "w " * 10, form, source) for i, (form, source) in enumerate([("x", "a")] * 50 + [("x", "b")] * 5 + [("y", "c")] * 45)]
