@@ -28,8 +28,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Thin out over-represented sources; no document is taken twice."""
-    return source_mix.take_mix(docs, queries.mix_levels(), queries.MIX_WEIGHTS, queries.MIX_SHARE)
+    """Thin out over-represented sources and repeat the documents of scarce ones."""
+    return source_mix.take_mix(docs, queries.mix_levels(), queries.MIX_WEIGHTS, queries.MIX_SHARE, queries.MIX_EPOCHS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

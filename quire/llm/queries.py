@@ -12,6 +12,7 @@ from quire.llm import byte_bpe, language, license_scan, line_dedup, repeated_byt
 # Target weights of the training mix; groups that aren't named weigh 1.
 MIX_WEIGHTS = {"form": {"long": 0.5, "short": 0.5}, "lang": {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}}
 MIX_SHARE = 0.8
+MIX_EPOCHS = 4
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +77,7 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How often the training mix takes each document."""
-    return source_mix.mix_sources(documents(spark, folder), mix_levels(), MIX_WEIGHTS, MIX_SHARE, max_epochs=4)
+    return source_mix.mix_sources(documents(spark, folder), mix_levels(), MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS)
 
 
 def check_repetition(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,7 +114,10 @@ def mix_sources(
     return sized.join(plan, names).select("doc_id", *names, "tokens", copies(seed).alias("copies"))
 
 
-def take_mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], share: float, seed: int = 0) -> DataFrame:
-    """The documents of a mix in which none occurs twice, with their own columns."""
-    taken = mix_sources(docs, levels, weights, share, max_epochs=1, seed=seed).where("copies > 0").select("doc_id")
-    return docs.join(taken, "doc_id", "left_semi").select(docs.columns)
+def take_mix(
+    docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], share: float, max_epochs: int, seed: int = 0
+) -> DataFrame:
+    """The documents of a mix with their own columns, each in as many rows as the mix has copies of it."""
+    taken = mix_sources(docs, levels, weights, share, max_epochs, seed).where("copies > 0")
+    taken = taken.select("doc_id", F.array_repeat(F.lit(True), F.col("copies").cast("int")).alias("each copy"))
+    return docs.join(taken, "doc_id").withColumn("each copy", F.explode("each copy")).select(docs.columns)

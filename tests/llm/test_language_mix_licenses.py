@@ -59,11 +59,22 @@ def test_shortages_go_to_siblings_before_ancestors(spark):
     assert taken({"form": {"x": 0.0}}, 1.0, 3) == {("x", "a"): 0, ("x", "b"): 0, ("y", "c"): 1000}
 
 
+def test_scarce_documents_are_repeated_up_to_their_weight(spark):
+    # Each document has ten words: the mix of 800 takes the 200 of source b twice.
+    rows = [(i, "w " * 10, "b" if i % 5 == 0 else "a") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = take_mix(docs, {"source": F.col("source")}, {"source": {"a": 0.5, "b": 0.5}}, 0.8, 4)
+    assert {r.source: (r.n, r.different) for r in mix.groupBy("source").agg(F.count("*").alias("n"), F.countDistinct("doc_id").alias("different")).collect()} == {
+        "a": (40, 40),
+        "b": (40, 20),
+    }
+
+
 def test_mix_of_odd_documents(odd_docs, no_docs):
     levels = {"lang": F.col("lang"), "source": F.col("source")}
     first, again = (sorted(map(tuple, mix_sources(odd_docs, levels, {}, 0.5, 2, seed=9).collect())) for _ in range(2))
     assert first == again and len(first) == odd_docs.count()
-    assert take_mix(odd_docs, levels, {}, 0.5).columns == odd_docs.columns
+    assert take_mix(odd_docs, levels, {}, 0.5, 2).columns == odd_docs.columns
     assert mix_sources(no_docs, levels, {}, 0.5, 2).count() == 0
 
 
@@ -88,12 +99,15 @@ def test_pipeline_stages_keep_the_columns(spark, sf001):
     import corpus_pipeline
 
     docs = queries.documents(spark, sf001)
-    sizes = [docs.count()]
+    sizes, before = [docs.count()], docs
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, sf001)
         if name != corpus_pipeline.STAGES[-1][0]:
             assert result.columns == docs.columns
-            docs = result.checkpoint()
+            before, docs = docs, result.checkpoint()
             sizes.append(docs.count())
-    assert sizes == sorted(sizes, reverse=True) and sizes[-1] < sizes[0]
-    assert result.select("doc_id").distinct().count() == sizes[-1]
+    # Only the mix, the last stage before the ids, may repeat documents.
+    assert sizes[:-1] == sorted(sizes[:-1], reverse=True) and sizes[-2] < sizes[0]
+    copies = queries.source_mix.mix_sources(before, queries.mix_levels(), queries.MIX_WEIGHTS, queries.MIX_SHARE, queries.MIX_EPOCHS).where("copies > 0")
+    expected = {r.doc_id: r.copies for r in copies.collect()}
+    assert {r.doc_id: r["count"] for r in result.groupBy("doc_id").count().collect()} == expected and sum(expected.values()) == sizes[-1]
