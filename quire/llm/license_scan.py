@@ -36,6 +36,24 @@ TEMPLATES = {
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
     ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ],
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
@@ -66,11 +84,14 @@ TEMPLATES = {
 }
 TERMS = r"(?i)licen[sc]e|copyright|permission|redistribut|endorse or promote|creative commons"
 WORD = regex.compile(r"[\p{L}\p{N}]+(?:[-.][\p{L}\p{N}]+)*")
-# Words that tell licenses apart: a notice without one of its own is another license's.
+# Words that tell licenses apart: a notice that lacks one of its own or has one more is another license's.
 NAMES = frozenset("mit apache gnu lesser affero bsd isc mozilla cc by by-sa by-nc by-nd cc0 attribution "
                   "attribution-sharealike attribution-noncommercial attribution-noderivatives".split())
 
 
+VERSION = regex.compile(r"v?\d(?:\.\d+)*(?:-\p{L}+)?")
+
+
 @dataclass(frozen=True)
 class Template:
     license: str
@@ -106,9 +127,36 @@ def blocks(text: str, terms: regex.Pattern, margin: int) -> list[tuple[int, int]
     return [(at, min(at + 4 * margin, end)) for start, end in joined for at in range(start, max(start + 1, end - 2 * margin), 2 * margin)]
 
 
-def differences(template: tuple[str, ...], words: list[str], taken: set[int]) -> tuple[int, int, int] | None:
-    """First and last word of the template's best place in the block, and the number of words that differ there."""
-    free = [w if i not in taken else "\0" for i, w in enumerate(words)]
+def tells_apart(word: str, template: tuple[str, ...]) -> bool:
+    """Whether a word that the template lacks names another license, or another version where the template has one."""
+    return word not in template and (word in NAMES or bool(VERSION.fullmatch(word)) and any(VERSION.fullmatch(w) for w in template))
+
+
+def differences(template: tuple[str, ...], words: list[str], taken: set[int], most: float) -> tuple[int, int, int] | None:
+    """First and last word of a place in the block with the template's wording, and the number of words that differ there.
+
+    At most ``most`` words may differ. Places are tried from the longest match on.
+    """
+    passed = set(taken)
+    # So few differences leave a match of this length at least.
+    least = (len(template) - most) / (2 * int(most) + 1)
+    while True:
+        free = [w if i not in passed else "\0" for i, w in enumerate(words)]
+        matcher = SequenceMatcher(None, template, free, autojunk=False)
+        longest = matcher.find_longest_match()
+        if not longest.size or longest.size < least:
+            return None
+        # Only words so near to the longest match that they can belong to the same copy are compared.
+        start = max(0, longest.b - longest.a - len(template) // 5)
+        end = longest.b - longest.a + len(template) + len(template) // 5
+        place = place_in(template, free[start:end])
+        if place and place[2] <= most:
+            return start + place[0], start + place[1], place[2]
+        passed.update(range(longest.b, longest.b + longest.size))
+
+
+def place_in(template: tuple[str, ...], free: list[str]) -> tuple[int, int, int] | None:
+    """Place of the template among a few words, unless a word there tells of another license."""
     matched = [m for m in SequenceMatcher(None, template, free, autojunk=False).get_matching_blocks() if m.size]
     if not matched:
         return None
@@ -119,6 +167,8 @@ def differences(template: tuple[str, ...], words: list[str], taken: set[int]) ->
     if any(w not in found for w in template if w in NAMES or any(c.isdigit() for c in w)):
         return None
     first, last = near[0].b, near[-1].b + near[-1].size
+    if any(tells_apart(w, template) for w in free[first:last]):
+        return None
     same = sum(m.size for m in near)
     return first, last, max(len(template), last - first) - same
 
@@ -138,10 +188,8 @@ def scan_text(text: str, templates: list[Template], terms: regex.Pattern, most_d
             template = templates[k]
             if saved <= 0:
                 break
-            while place := differences(template.words, words, taken):
+            while place := differences(template.words, words, taken, most_different * len(template.words)):
                 first, last, different = place
-                if different > most_different * len(template.words):
-                    break
                 taken.update(range(first, last))
                 span = matches[first].start(), matches[last - 1].end()
                 found.setdefault(span, {"license": template.license, "start": span[0], "end": span[1], "saved_bytes": saved, "different_words": different})

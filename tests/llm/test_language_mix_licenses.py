@@ -1,11 +1,12 @@
 """Language models, source mixing and license notices."""
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from quire.llm import queries
 from quire.llm.language import fit_models, identify, is_accepted
-from quire.llm.license_scan import TEMPLATES, scan_licenses
+from quire.llm.license_scan import TEMPLATES, TERMS, compile_templates, scan_licenses, scan_text
 from quire.llm.source_mix import mix_sources, take_mix
 
 
@@ -95,6 +96,18 @@ def test_license_notices_are_found_by_wording(spark, odd_docs, no_docs):
     assert scan_licenses(odd_docs).count() == odd_docs.count() and scan_licenses(no_docs).count() == 0
 
 
+def test_sister_licenses_are_told_apart():
+    def licenses(text):
+        return [n["license"] for n in scan_text(text, compile_templates(TEMPLATES), regex.compile(TERMS), 0.1)]
+
+    line = "This work is licensed under the GNU {}General Public License, version {}."
+    assert licenses(line.format("Lesser ", "3")) == ["LGPL-3.0"]
+    assert licenses(line.format("Affero ", "3")) == ["AGPL-3.0"]
+    assert licenses(line.format("Affero ", "7")) == []
+    assert licenses(line.format("Affero ", "7") + " " + line.format("", "3")) == ["GPL-3.0"]
+    assert licenses(" ".join([line.format("Lesser ", "2.1"), line.format("", "2"), line.format("", "3")])) == ["LGPL-2.1", "GPL-2.0", "GPL-3.0"]
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     import corpus_pipeline
 
