@@ -2,7 +2,8 @@
 
 Blocks of words around license terms are compressed once plainly and once with each template as a
 raw zstandard dictionary. The templates that save most bytes are tried first, and one is confirmed
-only by comparing its exact wording with the block.
+only by comparing its exact wording with the block. Short notices and SPDX lines, too short to compress, are found by
+the names of their licenses and have no saved bytes.
 """
 
 from __future__ import annotations
@@ -16,6 +17,17 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
 # Notices by SPDX identifier, as projects and works usually print them.
 TEMPLATES = {
     "MIT": [
@@ -62,8 +74,14 @@ TEMPLATES = {
     ],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License.",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-        "products derived from this software without specific prior written permission.",
+        BSD_NAMES,
+        f"{BSD_CONDITIONS} 3. {BSD_NAMES}",
+    ],
+    "BSD-2-Clause": [BSD_CONDITIONS],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+        "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+        "commercial or non-commercial, and by any means.",
     ],
     "ISC": [
         "Released under the ISC License.",
@@ -82,6 +100,27 @@ TEMPLATES = {
     ],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
 }
+# How short notices name a license. A space stands for any characters between words, V for "version" or "v".
+GPL = r"(?:(?:gnu )?{0}gpl|gnu {1}general public license(?: {0}gpl)?) ?V{2}(?: or(?: any)? later(?: version)?)?"
+CC = r"(?:cc|creative commons) (?:by|attribution){} ?V4\.0(?: international)?(?: license)?"
+SHORT_NAMES = {
+    "MIT": r"(?:mit|expat)(?: license)?",
+    "Apache-2.0": r"apache(?: software)?(?: license)? ?V2(?:\.0)?(?: license)?",
+    "GPL-3.0": GPL.format("", "", r"3(?:\.0)?"),
+    "GPL-2.0": GPL.format("", "", r"2(?:\.0)?"),
+    "LGPL-3.0": GPL.format("l", "lesser ", r"3(?:\.0)?"),
+    "LGPL-2.1": GPL.format("l", "lesser ", r"2\.1"),
+    "AGPL-3.0": GPL.format("a", "affero ", r"3(?:\.0)?"),
+    "BSD-3-Clause": r"(?:(?:3|three) clause|new|modified|revised) bsd(?: license)?|bsd (?:3|three) clause(?: license)?",
+    "BSD-2-Clause": r"(?:(?:2|two) clause|simplified) bsd(?: license)?|bsd (?:2|two) clause(?: license)?",
+    "ISC": r"isc(?: license)?",
+    "MPL-2.0": r"(?:mozilla public license|mpl) ?V2(?:\.0)?",
+    "Unlicense": r"unlicense",
+    "CC-BY-4.0": CC.format(""),
+    "CC-BY-SA-4.0": CC.format(" (?:sa|share ?alike)"),
+    "CC-BY-NC-4.0": CC.format(" (?:nc|non ?commercial)"),
+    "CC0-1.0": r"(?:cc0|creative commons zero)(?: ?V1\.0)?(?: universal)?",
+}
 TERMS = r"(?i)licen[sc]e|copyright|permission|redistribut|endorse or promote|creative commons"
 WORD = regex.compile(r"[\p{L}\p{N}]+(?:[-.][\p{L}\p{N}]+)*")
 # Words that tell licenses apart: a notice that lacks one of its own or has one more is another license's.
@@ -92,6 +131,29 @@ NAMES = frozenset("mit apache gnu lesser affero bsd isc mozilla cc by by-sa by-n
 VERSION = regex.compile(r"v?\d(?:\.\d+)*(?:-\p{L}+)?")
 
 
+def short_notice() -> regex.Pattern:
+    """Pattern of short notices; the group that matched, counted from 1, is the license's place in SHORT_NAMES."""
+    names = "|".join(f"({name})" for name in SHORT_NAMES.values())
+    lead = r"(?:\p{L}+ed |available )?under (?:(?:the|an?) )?(?:(?:terms|conditions) of (?:the )?)?|\blicense:\s*(?:the )?"
+    pattern = rf"\b(?:{lead})(?:{names})(?![\p{{L}}\p{{N}}]|[-.][\p{{L}}\p{{N}}])"
+    pattern = pattern.replace("license", "licen[sc]e").replace("V", r"(?:(?:version|v)[\s.]{0,3})?")
+    return regex.compile(pattern.replace(" ?", r"[^\p{L}\p{N}]{0,8}").replace(" ", r"[^\p{L}\p{N}]{1,8}"), regex.I)
+
+
+SHORT_NOTICE = short_notice()
+SPDX_ID = r"[ \t(]*([\w.+-]+)(?:[ \t]+WITH[ \t]+[\w.+-]+)?[ \t)]*"
+SPDX_LINE = regex.compile(rf"SPDX-License-Identifier:{SPDX_ID}(?:\b(?:AND|OR)\b{SPDX_ID})*")
+
+
+def named_licenses(text: str) -> list[tuple[str, int, int]]:
+    """Licenses that SPDX lines and short notices name, each with its character range."""
+    named = []
+    for line in SPDX_LINE.finditer(text):
+        for start, end in line.spans(1) + line.spans(2):
+            named.append((regex.sub(r"(?:-only|-or-later|\+)$", "", text[start:end]), start, end))
+    return named + [(list(SHORT_NAMES)[m.lastindex - 1], *m.span()) for m in SHORT_NOTICE.finditer(text)]
+
+
 @dataclass(frozen=True)
 class Template:
     license: str
@@ -193,6 +255,10 @@ def scan_text(text: str, templates: list[Template], terms: regex.Pattern, most_d
                 taken.update(range(first, last))
                 span = matches[first].start(), matches[last - 1].end()
                 found.setdefault(span, {"license": template.license, "start": span[0], "end": span[1], "saved_bytes": saved, "different_words": different})
+    spans = list(found)
+    for name, start, end in named_licenses(text):
+        if all(end <= a or start >= b for a, b in spans):
+            found[start, end] = {"license": name, "start": start, "end": end, "saved_bytes": 0, "different_words": 0}
     kept: list[dict] = []
     for match in sorted(found.values(), key=lambda m: (m["start"], -m["end"])):
         if not kept or match["start"] >= kept[-1]["end"]:

@@ -108,6 +108,23 @@ def test_sister_licenses_are_told_apart():
     assert licenses(" ".join([line.format("Lesser ", "2.1"), line.format("", "2"), line.format("", "3")])) == ["LGPL-2.1", "GPL-2.0", "GPL-3.0"]
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("This project is licensed under the MIT License", ["MIT"]),
+        ("Distributed under the terms of the Apache License 2.0.", ["Apache-2.0"]),
+        ("Available under the GNU LGPL v2.1 or later", ["LGPL-2.1"]),
+        ("Code is under the 2-clause BSD licence, texts are under CC BY-SA 4.0.", ["BSD-2-Clause", "CC-BY-SA-4.0"]),
+        ("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\nint x;", ["GPL-2.0", "MIT"]),
+        (TEMPLATES["BSD-2-Clause"][0], ["BSD-2-Clause"]),
+        (TEMPLATES["BSD-3-Clause"][2], ["BSD-3-Clause"]),
+        ("The license of the driver is under review by MIT.", []),
+    ],
+)
+def test_usual_wordings_are_found(text, expected):
+    assert [n["license"] for n in scan_text(text, compile_templates(TEMPLATES), regex.compile(TERMS), 0.1)] == expected
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     import corpus_pipeline
 
