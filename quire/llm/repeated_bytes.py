@@ -1,8 +1,8 @@
 """Remove every byte that lies in a long byte string occurring twice or more in the corpus.
 
-Bucket-pointer refinement over a sparse suffix array. Initial buckets hold the positions that share a q-gram;
-they are refined by the buckets of later offsets, and each refinement reuses the one before. Three facts keep it
-small enough for a whole corpus:
+Buckets of positions in a sparse suffix array are refined step by step. Initial buckets hold the positions that share
+a q-gram; each step splits them by the further bytes that their strings have in common, and names a new bucket by a hash
+of the one before and these bytes. Three facts keep it small enough for a whole corpus:
 
 * Of each text only anchors enter the global buckets: q-grams with the smallest hash in some window. Any two equal
   strings of ``length`` bytes have an anchor in common, at the same place.
