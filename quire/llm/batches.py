@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 ARROW_TYPES = {
@@ -15,6 +17,19 @@ ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 SLICE_ROWS = 256
+SLICE_BYTES = 4_000_000
+
+
+def text_slices(batches):
+    """Record batches of ``doc_id, text`` in slices of a few megabytes of text; a longer text stands alone."""
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            before = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
+            yield batch.slice(start, end - start)
+            start = end
 
 
 def map_texts(docs: DataFrame, columns: dict[str, str], start: Callable[[], Callable]) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import byte_bpe, language, license_scan, line_dedup, repeated_bytes, repetition, simhash, source_mix, spot_signatures, token_count
+from quire.llm import byte_bpe, language, license_scan, line_dedup, merkle, piece_bpe, repeated_bytes, repetition, simhash, source_mix
+from quire.llm import spot_signatures, token_count, token_links
 
 # Target weights of the training mix; groups that aren't named weigh 1.
 MIX_WEIGHTS = {"form": {"long": 0.5, "short": 0.5}, "lang": {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}}
@@ -95,3 +97,29 @@ def delete_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without runs of lines that occur earlier."""
     cut = line_dedup.delete_repeated_lines(documents(spark, folder), min_words=50)
     return cut.select("doc_id", "n_lines", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash tree over all documents, tried against copies of which a third lost their capital letters."""
+    text, changed = F.col("text"), F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    received = F.when(changed, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(text)
+    proven = merkle.prove_rows(documents(spark, folder), ["doc_id", "source", "lang", "n_chars", "text"], "lang", {"text": received})
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def align_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document, and how usual their pairs are in all documents."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = token_links.align_tokens(documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"), digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document and the text that they decode to, as digests."""
+    encoded = piece_bpe.encode_texts(documents(spark, folder), tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
