@@ -17,11 +17,12 @@ from quire.sources import exports
 
 
 class SalesBatch:
-    """The tables derived from the exports in ``folder``."""
+    """The tables derived from the exports in ``folder``, which are Parquet tables or, with ``csv``, CSV files."""
 
-    def __init__(self, spark: SparkSession, folder: str, *, materialize: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, *, materialize: bool = False, csv: bool = False):
         self.spark = configure(spark)
         self.folder = folder
+        self.csv = csv
         # Reports that read the cleaned lines or the fact several times write them once.
         self.materialize = materialize
         if materialize:
@@ -34,15 +35,15 @@ class SalesBatch:
 
     @cached_property
     def users_raw(self) -> DataFrame:
-        return exports.read_export(self.spark, self.folder, "users")
+        return exports.read_export(self.spark, self.folder, "users", csv=self.csv)
 
     @cached_property
     def books_raw(self) -> DataFrame:
-        return exports.read_export(self.spark, self.folder, "books")
+        return exports.read_export(self.spark, self.folder, "books", csv=self.csv)
 
     @cached_property
     def transactions_raw(self) -> DataFrame:
-        return exports.read_export(self.spark, self.folder, "transactions")
+        return exports.read_export(self.spark, self.folder, "transactions", csv=self.csv)
 
     # Cleaning ----------------------------------------------------------------------------
 

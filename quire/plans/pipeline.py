@@ -254,10 +254,10 @@ def run_daily(store: TableStore, batch: SalesBatch) -> list[tuple[int, str, str]
     return [(i + 1, name, status) for i, (name, status) in enumerate(zip(("transform", "validate", "load"), stages))]
 
 
-def daily_etl_run(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+def daily_etl_run(spark: SparkSession, folder: str, state_root: str | None = None, *, csv: bool = False) -> DataFrame:
     """The whole daily run as one entry point: one row per stage with its status."""
     store = open_store(spark, folder, state_root)
-    return _counts(spark, run_daily(store, SalesBatch(spark, folder)), "position int, stage string, status string")
+    return _counts(spark, run_daily(store, SalesBatch(spark, folder, csv=csv)), "position int, stage string, status string")
 
 
 def list_tables(store: TableStore, namespace: str) -> list[str]:
@@ -294,16 +294,17 @@ def persistent_tables(store: TableStore) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> int:
-    """Run the nightly job: ``spark-submit quire/plans/pipeline.py EXPORTS STATE``."""
+    """Run the nightly job: ``spark-submit quire/plans/pipeline.py [--csv] EXPORTS STATE``."""
     import argparse
 
     parser = argparse.ArgumentParser(description="Transform, validate and load one night's exports.")
     parser.add_argument("exports", help="folder with the exports, baselines and operational seed tables")
     parser.add_argument("state", help="shared folder that holds the processed, baseline and warehouse tables")
+    parser.add_argument("--csv", action="store_true", help="the three exports are CSV files or folders of them")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("quire-daily").getOrCreate()
     store = open_store(spark, args.exports, args.state)
-    stages = run_daily(store, SalesBatch(spark, args.exports))
+    stages = run_daily(store, SalesBatch(spark, args.exports, csv=args.csv))
     register_catalog(store)
     for position, stage, status in stages:
         print(f"{position} {stage}: {status}")

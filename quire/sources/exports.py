@@ -7,15 +7,25 @@ export. That column is the only order the cleaning steps rely on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from collections.abc import Mapping
 
-from quire.operators.ordered import dense_key
+from pyspark.sql import DataFrame, SparkSession
+
+from quire.sources.csv_records import read_csv
 
 EXPORTS = {"users": "shop_users", "books": "shop_books", "transactions": "shop_transactions"}
 WAREHOUSE_SEED = {"users": "warehouse_users", "books": "warehouse_books", "transactions": "warehouse_transactions"}
 BASELINES = "schema_baselines"
+# Columns of CSV exports that aren't text.
+CSV_TYPES = {
+    "id": "bigint",
+    "transaction_id": "bigint",
+    "file_row": "bigint",
+    "publication_year": "bigint",
+    "pages": "bigint",
+    "base_price": "double",
+    "amount": "double",
+}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -27,48 +37,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_export(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    return read_table(spark, folder, EXPORTS[dataset])
+def read_export(spark: SparkSession, folder: str, dataset: str, *, csv: bool = False) -> DataFrame:
+    """One export of the folder, from ``shop_<dataset>.parquet`` or, with ``csv``, from ``shop_<dataset>.csv``."""
+    if not csv:
+        return read_table(spark, folder, EXPORTS[dataset])
+    # Only the catalogue holds plain numbers as title ids; sales lines write them in several ways.
+    types = {**CSV_TYPES, "book_id": "bigint"} if dataset == "books" else CSV_TYPES
+    return read_csv_export(spark, f"{folder.rstrip('/')}/{EXPORTS[dataset]}.csv", types)
 
 
 def read_baselines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, BASELINES)
 
 
-def read_csv_export(spark: SparkSession, path: str, order_column: str = "file_row") -> DataFrame:
-    """A headered CSV export with inferred types and a ``file_row`` order column.
-
-    Quotes are escaped by doubling. Inferred integer columns are widened to bigint, and date
-    and time text stays text, since the cleaners parse it with their own rules. A header-only
-    file gives zero rows. The order column is made from the file, the split start and the
-    position within the split, so it follows the file order however the file is split.
-    """
-    options = {"header": "true", "escape": '"', "mode": "FAILFAST"}
-    inferred = spark.read.options(inferSchema="true", **options).csv(path).schema
-    schema = T.StructType([_widen(f) for f in inferred.fields])
-    raw = spark.read.options(**options).schema(schema).csv(path)
-    if order_column in raw.columns:
-        return raw
-    located = raw.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    # Files sort by path; the list of files is short, so ranking it in one partition is cheap.
-    files = located.select("_file").distinct()
-    files = files.withColumn("_file_rank", F.row_number().over(Window.orderBy("_file")))
-    located = located.join(files, "_file")
-    # Splits of a file sort by their start offset and rows of a split by their position in it.
-    located = located.withColumn("_split_key", F.col("_file_rank").cast("decimal(19,0)") * F.lit(1 << 62).cast("decimal(19,0)") + F.col("_split"))
-    numbered = dense_key(located, "_split_key", "_row", tie_breakers=("_pos",))
-    return numbered.withColumn(order_column, F.col("_row") - 1).drop("_row", "_file", "_split", "_pos", "_file_rank", "_split_key")
-
-
-def _widen(field: T.StructField) -> T.StructField:
-    dt = field.dataType
-    if isinstance(dt, (T.IntegerType, T.ShortType, T.ByteType)):
-        dt = T.LongType()
-    elif isinstance(dt, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        dt = T.StringType()
-    return T.StructField(field.name, dt, True)
+def read_csv_export(spark: SparkSession, path: str, types: Mapping[str, str] = CSV_TYPES, order_column: str = "file_row") -> DataFrame:
+    """A headered CSV export; ids, times and dates that the cleaners parse by their own rules stay text."""
+    return read_csv(spark, path, types, order_column)
