@@ -37,6 +37,14 @@ OLTP_TYPES = {
     ],
 }
 
+# Digits of the analytical tables' money columns; single amounts are shorter than sums.
+OLAP_MONEY = {"base_price": 12, "amount": 12, "revenue": 14}
+
+
+def with_cents(df: DataFrame) -> DataFrame:
+    """An analytical table with its money rounded to cents, halves away from zero."""
+    return df.withColumns({name: cents(F.col(name), digits) for name, digits in OLAP_MONEY.items() if name in df.columns})
+
 
 def to_warehouse_types(df: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The table's declared columns, cast; money rounds to cents, halves away from zero.

@@ -80,3 +80,20 @@ def _conform(source: DataFrame, target: DataFrame) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return source.select(*cols)
+
+
+def changed_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What ``upsert(target, source, keys)`` changes: the keys, ``change`` and the differing ``columns``.
+
+    ``change`` is ``insert`` for keys that the target lacks, with no columns, else ``update``. Two nulls are equal, and a
+    null differs from any value. ``source`` has one row per key.
+    """
+    source = _conform(source, target)
+    others = sorted(c for c in target.columns if c not in keys)
+    held = target.select(*[F.col(k).alias(f"_held_{k}") for k in keys], F.struct(*others).alias("_held"))
+    joined = source.join(held, [F.col(k) == F.col(f"_held_{k}") for k in keys], "left")
+    new = F.col("_held").isNull()
+    differs = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_held.{c}")), c) for c in others]), lambda name: name.isNotNull())
+    columns = F.when(new, F.array().cast("array<string>")).otherwise(differs)
+    changes = joined.select(*keys, F.when(new, "insert").otherwise("update").alias("change"), columns.alias("columns"))
+    return changes.where("change = 'insert' OR size(columns) > 0")

@@ -286,6 +286,47 @@ CONFORM_TO_WAREHOUSE_TYPES_SQL = _BASE + """
 SELECT transaction_id, user_id, book_id, CAST(amount AS DECIMAL(12,2)) AS amount, CAST("timestamp" AS TIMESTAMPTZ) AS "timestamp", file_row
 FROM sales"""
 
+
+
+def _changes(table: str, key: str, after: str, before: str, columns: list[str]) -> str:
+    """Rows of ``after`` that ``before`` lacks or holds otherwise."""
+    differs = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c.strip(chr(34))}' END" for c in columns)
+    return f"""
+SELECT '{table}' AS "table", a.{key} AS id, CASE WHEN b.{key} IS NULL THEN 'insert' ELSE 'update' END AS change,
+  CASE WHEN b.{key} IS NULL THEN CAST([] AS VARCHAR[]) ELSE list_filter([{differs}], lambda x: x IS NOT NULL) END AS "columns"
+FROM ({after}) a LEFT JOIN {before} b ON a.{key} = b.{key}
+WHERE b.{key} IS NULL OR len(list_filter([{differs}], lambda x: x IS NOT NULL)) > 0"""
+
+
+MERGE_CHANGES_SQL = " UNION ALL ".join(
+    [
+        _changes("oltp.users", "id", UPSERT_USERS_SQL, "warehouse_users", ["email", "location", "name", "signup_date", "social_security_number"]),
+        _changes(
+            "oltp.books", "book_id", UPSERT_BOOKS_SQL, "warehouse_books",
+            ["author", "base_price", "category", "isbn", "pages", "publication_year", "publisher", "title"],
+        ),
+        _changes("oltp.transactions", "transaction_id", UPSERT_TRANSACTIONS_SQL, "warehouse_transactions", ["amount", "book_id", '"timestamp"', "user_id"]),
+    ]
+)
+
+ROWS_SET_ASIDE_SQL = _BASE.rstrip() + """,
+users_judged AS (SELECT id, file_row, CASE WHEN name IS NULL THEN 'not_null' END AS reason FROM users_clean),
+isbns AS (
+  SELECT isbn FROM (SELECT isbn, book_id FROM shop_books UNION ALL SELECT isbn, book_id FROM warehouse_books)
+  GROUP BY isbn HAVING isbn IS NOT NULL AND count(DISTINCT book_id) > 1),
+books_judged AS (
+  SELECT book_id, file_row, CASE WHEN title IS NULL THEN 'not_null'
+    WHEN CAST(base_price AS DECIMAL(12,2)) < 0 OR pages < 0 THEN 'range' WHEN isbn IN (SELECT isbn FROM isbns) THEN 'unique' END AS reason
+  FROM shop_books),
+sales_judged AS (
+  SELECT file_row, CASE WHEN "timestamp" IS NULL OR isnan(amount) THEN 'not_null'
+    WHEN user_id NOT IN (SELECT id FROM users_judged WHERE reason IS NULL)
+      OR book_id NOT IN (SELECT book_id FROM books_judged WHERE reason IS NULL) THEN 'foreign_key' END AS reason
+  FROM sales)
+SELECT 'users' AS dataset, file_row, reason FROM users_judged WHERE reason IS NOT NULL
+UNION ALL SELECT 'books', file_row, reason FROM books_judged WHERE reason IS NOT NULL
+UNION ALL SELECT 'transactions', file_row, reason FROM sales_judged WHERE reason IS NOT NULL"""
+
 BY_QUERY = {
     "clean_users": CLEAN_USERS_SQL,
     "rejected_users": REJECTED_USERS_SQL,
@@ -325,6 +366,8 @@ BY_QUERY = {
     "upsert_book_prices": UPSERT_BOOK_PRICES_SQL,
     "upsert_transactions": UPSERT_TRANSACTIONS_SQL,
     "insert_new_transactions": INSERT_NEW_TRANSACTIONS_SQL,
+    "merge_changes": MERGE_CHANGES_SQL,
+    "quarantined_load": ROWS_SET_ASIDE_SQL,
     # A stream's final state equals the batch report over the whole export.
     "streaming_clean_transactions": CLEAN_TRANSACTIONS_SQL,
     "streaming_daily_sales": DAILY_SALES_SQL,

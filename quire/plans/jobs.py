@@ -9,11 +9,12 @@ latest purchases of the shop's largest account and a year of daily trend up to 2
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.operators import cleaning, drift, integrity, summaries
 from quire.operators import star as star_ops
 from quire.operators.conform import to_warehouse_types
-from quire.operators.merge import upsert
+from quire.operators.merge import changed_rows, upsert
 from quire.operators.ordered import keep_last
 from quire.plans import api, pipeline
 from quire.plans.batch import SalesBatch
@@ -308,6 +309,17 @@ def insert_new_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return upsert(exports.read_table(spark, folder, "warehouse_transactions"), _merge_source(b, "transactions"), ["transaction_id"], [])
 
 
+def merge_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every new or changed row of tonight's merge into the operational tables, with the columns that differ."""
+    b = _batch(spark, folder)
+    parts = []
+    for dataset, (table, keys) in pipeline.OLTP.items():
+        held = exports.read_table(spark, folder, exports.WAREHOUSE_SEED[dataset])
+        changes = changed_rows(held, _merge_source(b, dataset), keys)
+        parts.append(changes.select(F.lit(table).alias("table"), F.col(keys[0]).alias("id"), "change", "columns"))
+    return parts[0].unionAll(parts[1]).unionAll(parts[2])
+
+
 def load_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The nine tables a load of ``folder`` would write, written once to scratch for the checks."""
     b = _batch(spark, folder, materialize=True)

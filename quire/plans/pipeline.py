@@ -15,12 +15,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import cleaning, drift, integrity, star, summaries
-from quire.operators.conform import to_warehouse_types
+from quire.operators import cleaning, drift, integrity, quarantine, star, summaries
+from quire.operators.conform import to_warehouse_types, with_cents
 from quire.operators.merge import upsert
 from quire.operators.ordered import keep_last
 from quire.plans.batch import SalesBatch
-from quire.session import configure, new_run_folder
+from quire.session import configure, materialize, new_run_folder
 from quire.sources import exports
 from quire.sources.store import TableStore
 
@@ -152,10 +152,10 @@ def _tables_before_fact(store: TableStore, cleaned: Mapping[str, DataFrame]) ->
     tables.update(
         {
             "olap.dim_user": star.dim_user(users),
-            "olap.dim_book": star.dim_book(books),
+            "olap.dim_book": with_cents(star.dim_book(books)),
             "olap.dim_date": star.dim_date(sales),
-            "olap.fact_daily_sales": summaries.daily_sales(sales),
-            "olap.fact_book_sales": summaries.book_sales(sales),
+            "olap.fact_daily_sales": with_cents(summaries.daily_sales(sales)),
+            "olap.fact_book_sales": with_cents(summaries.book_sales(sales)),
         }
     )
     return tables
@@ -178,20 +178,24 @@ def stage_warehouse(store: TableStore, cleaned: Mapping[str, DataFrame], names:
         if wants_fact:
             written = {n: spark.read.parquet(futures[n].result()[0]) for n in dims}
             fact = star.fact_transactions(cleaned["transactions"], written["olap.dim_user"], written["olap.dim_book"])
-            futures["olap.fact_transactions"] = pool.submit(store.stage, "olap.fact_transactions", fact)
+            futures["olap.fact_transactions"] = pool.submit(store.stage, "olap.fact_transactions", with_cents(fact))
         staged = {n: f.result() for n, f in futures.items()}
     return {n: staged[n] for n in names}
 
 
-def run_load(store: TableStore, cleaned: Mapping[str, DataFrame]) -> tuple[dict[str, int], bool, DataFrame]:
+def run_load(
+    store: TableStore, cleaned: Mapping[str, DataFrame], beside: Mapping[str, tuple[str, str]] | None = None
+) -> tuple[dict[str, int], bool, DataFrame]:
     """Stage the nine tables, check every rule on the staged data, and commit only if all pass.
 
     Staged versions are invisible until the commit, so a failed check leaves the warehouse as
-    it was. The oltp tables are merged in parent-first order and all nine commit together.
+    it was. The oltp tables are merged in parent-first order and all nine commit together, with
+    the staged tables ``beside`` them.
     """
     spark = store.spark
     staged = stage_warehouse(store, cleaned)
     written = {name: spark.read.parquet(path) for name, (path, _) in staged.items()}
+    staged |= beside or {}
     report = integrity.integrity_report(written)
     verdict = spark.createDataFrame(report.collect(), report.schema)
     passed = bool(verdict.first()["passed"])
@@ -223,6 +227,32 @@ def warehouse_load(spark: SparkSession, folder: str, state_root: str | None = No
     return _counts(spark, [(n, counts[n], passed) for n in WAREHOUSE], "table string, rows bigint, written boolean")
 
 
+def run_quarantined_load(store: TableStore, cleaned: Mapping[str, DataFrame]) -> DataFrame:
+    """Load all cleaned rows but those that would break a warehouse rule; returns the rows set aside.
+
+    The rows set aside are written whole, with the reason, as ``quarantine.load_<dataset>`` in the load's own commit. Of a
+    repeated id the last kept row counts. Fails, and changes nothing, if the warehouse itself breaks a rule.
+    """
+    screened = {
+        "users": materialize(quarantine.screen_users(cleaned["users"])),
+        "books": materialize(quarantine.screen_books(cleaned["books"], store.read("oltp.books"))),
+    }
+    kept = {name: quarantine.kept(df) for name, df in screened.items()}
+    screened["transactions"] = materialize(quarantine.screen_sales(cleaned["transactions"], kept["users"], kept["books"]))
+    kept["transactions"] = quarantine.kept(screened["transactions"])
+    beside = store.stage_all({f"quarantine.load_{name}": df.where("reason IS NOT NULL") for name, df in screened.items()})
+    _, passed, verdict = run_load(store, kept, beside)
+    if not passed:
+        raise RuntimeError(f"the warehouse breaks its rules: {verdict.where('violations > 0').collect()}")
+    return quarantine.set_aside(screened)
+
+
+def quarantined_load(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+    """Load the warehouse from exports with bad rows: one row for every row set aside, with the first rule it breaks."""
+    store = open_store(spark, folder, state_root)
+    return run_quarantined_load(store, SalesBatch(spark, folder, materialize=True).cleaned_tables())
+
+
 def olap_rebuild(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     """Replace the six analytical tables with those of the current batch, together."""
     store = open_store(spark, folder, state_root)
@@ -284,6 +314,21 @@ def register_catalog(store: TableStore, namespaces: tuple[str, ...] = ("oltp", "
     return names
 
 
+def warehouse_tables(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+    """Set up the warehouse in the session catalog; one row per table and column, as SQL users see them.
+
+    Operational tables that the state holds already stay as they are; the six analytical ones are replaced together.
+    """
+    store = open_store(spark, folder, state_root)
+    store.commit(stage_warehouse(store, SalesBatch(spark, folder, materialize=True).cleaned_tables(), OLAP))
+    rows = []
+    for name in register_catalog(store):
+        table = spark.table(name)
+        count = table.count()
+        rows += [(name, at, f.name, f.dataType.simpleString(), count) for at, f in enumerate(table.schema.fields, 1)]
+    return _counts(spark, rows, "table string, position int, column string, type string, rows bigint")
+
+
 def persistent_tables(store: TableStore) -> DataFrame:
     """Rows of every persistent table: processed, baselines and warehouse (0 when absent)."""
     held = store.tables()

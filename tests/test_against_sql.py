@@ -2,7 +2,7 @@
 
 import pytest
 
-from quire.plans import jobs
+from quire.plans import jobs, pipeline
 from quire.streaming import sales_stream
 from quire.plans.expected_sql import BY_QUERY
 from tests.compare import duckdb_rows, same_rows
@@ -16,7 +16,7 @@ def test_matches_sql(spark, name, folder_name):
     from tests.conftest import data_root
 
     folder = os.path.join(data_root(), folder_name)
-    job = getattr(jobs, name, None) or getattr(sales_stream, name)
+    job = next(getattr(module, name) for module in (jobs, pipeline, sales_stream) if hasattr(module, name))
     df = job(spark, folder)
     names, expected = duckdb_rows(folder, BY_QUERY[name])
     assert df.columns == names
