@@ -2,7 +2,8 @@
 
 A signature is a common word (the anchor) with the two content words that follow it. The set of a text's
 signatures is its fingerprint: passages keep their signatures wherever they stand, and layout or punctuation
-don't matter. Two fingerprints are compared by Jaccard similarity, and only if their sizes allow it at all.
+don't matter. Common words are those of the corpus itself, whatever its languages. Two fingerprints are
+compared by Jaccard similarity; where only near copies are wanted, sets of too different sizes are passed over.
 Everything is built-in column functions.
 """
 
@@ -14,20 +15,26 @@ from pyspark.sql import functions as F
 from quire.llm.components import saved
 from quire.llm.line_dedup import let
 
-# Articles, forms of "to be", conjunctions and prepositions in English, German, French and Spanish.
-ANCHORS = (
-    "a an the is are was were be of and to in that it for on with as by "
-    "der die das den dem des ein eine einen einem ist sind war und von zu mit im auf "
-    "le la les un une des est sont était et de à en dans pour que qui "
-    "el los las una unos unas es son era y del por con para se"
-).split()
+# How many of the corpus's most frequent words are anchors.
+ANCHORS = 100
 WORD_BREAK = r"[\s\p{Punct}]+"
 
 
-def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
+def words_of(text: Column) -> Column:
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), WORD_BREAK)
+
+
+def common_words(docs: DataFrame, count: int = ANCHORS) -> list[str]:
+    """The ``count`` most frequent words of all texts; of equally frequent ones, the first by code points."""
+    words = docs.select(F.explode(words_of(F.col("text"))).alias("word")).where("word != ''").groupBy("word").count()
+    return [row["word"] for row in words.orderBy(F.desc("count"), "word").limit(count).collect()]
+
+
+def signatures(text: Column, anchors: list[str]) -> Column:
     """Sorted distinct signature hashes of a text; empty if it has no content word.
 
-    The beginning of the text counts as an anchor, so that every text with a content word has a signature.
+    The beginning of the text counts as an anchor. In a text without any anchor, such as a list or one in a rare
+    language, every word does.
     """
 
     def chains(words: Column) -> Column:
@@ -43,12 +50,13 @@ def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
                     F.get(content, k + 1)["word"].alias("second"),
                 ),
             )
-            spots = F.filter(linked, lambda c: c["at"] - c["before"] > 1)
+            bare = ~F.exists(words, lambda w: w.isin(anchors))
+            spots = F.filter(linked, lambda c: (c["at"] - c["before"] > 1) | bare)
             return F.transform(spots, lambda c: F.hash(F.get(words, c["at"] - 1), c["first"], c["second"]))
 
         return let(content, after_anchor)
 
-    return F.array_sort(F.array_distinct(let(F.split(F.lower(F.coalesce(text, F.lit(""))), WORD_BREAK), chains)))
+    return F.array_sort(F.array_distinct(let(words_of(text), chains)))
 
 
 def size_partition(size: Column, least: float) -> Column:
@@ -56,17 +64,22 @@ def size_partition(size: Column, least: float) -> Column:
     return F.floor(F.log(F.greatest(size, F.lit(1)).cast("double")) / F.log(F.lit(1 / least)))
 
 
-def likeness(a: Column, b: Column, least: float) -> Column:
-    """Jaccard similarity of two signature sets; 0 where it is certain to be below ``least``. Two empty sets are alike."""
-    common = F.size(F.array_intersect(a, b))
-    exact = let(common, lambda n: n / F.greatest(F.size(a) + F.size(b) - n, F.lit(1)))
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two signature sets. Two empty sets are alike."""
+    exact = let(F.size(F.array_intersect(a, b)), lambda n: n / F.greatest(F.size(a) + F.size(b) - n, F.lit(1)))
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), F.lit(1.0)).otherwise(exact)
+
+
+def near_copies(a: Column, b: Column, least: float) -> Column:
+    """Whether two signature sets are alike by ``least`` or more; sets are only compared if their sizes allow it."""
     apart = F.abs(size_partition(F.size(a), least) - size_partition(F.size(b), least)) > 1
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), F.lit(1.0)).when(apart, F.lit(0.0)).otherwise(exact)
+    return F.when(apart, F.lit(False)).otherwise(likeness(a, b) >= least)
 
 
 def written(signature_set: Column) -> Column:
     """Eight hexadecimal digits per signature."""
-    return F.array_join(F.transform(signature_set, lambda h: F.substring(F.hex(h.cast("long") + F.lit(1 << 32)), 2, 8)), "")
+    digits = F.transform(signature_set, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
+    return F.array_join(digits, "")
 
 
 def successors(docs: DataFrame) -> DataFrame:
@@ -92,15 +105,17 @@ def successors(docs: DataFrame) -> DataFrame:
     )
 
 
-def compare_with_edits(docs: DataFrame, least: float = 0.1) -> DataFrame:
+def compare_with_edits(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Fingerprint of every text, of an edited copy, and their likeness and that of the next document.
 
     In the edited copy the last quarter of the characters is replaced by the beginning of the next document. Columns:
-    ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``. A null text reads as
-    empty; the only document of a table is its own successor.
+    ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``, and whether the next
+    document is a near copy (``copied_next``: alike by ``least`` or more). A null text reads as empty; the only document
+    of a table is its own successor.
     """
+    anchors = common_words(docs)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(successors(docs), "doc_id")
-    texts = texts.withColumn("signatures", signatures(F.col("text")))
+    texts = texts.withColumn("signatures", signatures(F.col("text"), anchors))
     # Every document hands its beginning and its fingerprint to the one before it.
     heads = texts.select(
         F.col("previous_id").alias("doc_id"),
@@ -108,13 +123,14 @@ def compare_with_edits(docs: DataFrame, least: float = 0.1) -> DataFrame:
         F.col("signatures").alias("next_signatures"),
     )
     own = F.substring(F.col("text"), F.lit(1), (F.col("n_chars") - F.floor(F.col("n_chars") / 4)).cast("int"))
-    edited = texts.join(heads, "doc_id").withColumn("edited", F.concat(own, "head")).withColumn("edited_signatures", signatures(F.col("edited")))
+    edited = texts.join(heads, "doc_id").withColumn("edited", F.concat(own, "head")).withColumn("edited_signatures", signatures(F.col("edited"), anchors))
     return edited.select(
         "doc_id",
         F.col("n_chars").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
         written(F.col("signatures")).alias("fingerprint"),
         written(F.col("edited_signatures")).alias("edited_fingerprint"),
-        likeness(F.col("signatures"), F.col("edited_signatures"), least).alias("near_edited"),
-        likeness(F.col("signatures"), F.col("next_signatures"), least).alias("near_next"),
+        likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
+        likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"),
+        near_copies(F.col("signatures"), F.col("next_signatures"), least).alias("copied_next"),
     )
