@@ -119,8 +119,20 @@ SHORT_NAMES = {
     "CC-BY-4.0": CC.format(""),
     "CC-BY-SA-4.0": CC.format(" (?:sa|share ?alike)"),
     "CC-BY-NC-4.0": CC.format(" (?:nc|non ?commercial)"),
+    "CC-BY-ND-4.0": CC.format(" (?:nd|no ?derivatives)"),
+    "EPL-2.0": r"(?:eclipse public license|epl) ?V2(?:\.0)?",
+    "BSL-1.0": r"boost software license(?: ?V1\.0)?",
+    "GPL": r"(?:(?:gnu )?gpl|gnu general public license)(?! ?V\d)",
     "CC0-1.0": r"(?:cc0|creative commons zero)(?: ?V1\.0)?(?: universal)?",
 }
+# Licenses that SPDX lines may name besides those above, without their endings "-only" and "-or-later".
+SPDX_NAMES = frozenset(
+    "0BSD AFL-3.0 AGPL-1.0 AGPL-3.0 Apache-1.0 Apache-1.1 Apache-2.0 Artistic-1.0 Artistic-2.0 BlueOak-1.0.0 BSD-1-Clause BSD-2-Clause "
+    "BSD-2-Clause-Patent BSD-3-Clause BSD-3-Clause-Clear BSD-4-Clause BSL-1.0 CC-BY-3.0 CC-BY-4.0 CC-BY-NC-4.0 CC-BY-NC-ND-4.0 CC-BY-NC-SA-4.0 "
+    "CC-BY-ND-4.0 CC-BY-SA-3.0 CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 CDDL-1.1 CECILL-2.1 CPL-1.0 ECL-2.0 EPL-1.0 EPL-2.0 EUPL-1.1 EUPL-1.2 "
+    "GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 LPPL-1.3c MIT MIT-0 MPL-1.0 MPL-1.1 MPL-2.0 MS-PL MS-RL "
+    "MulanPSL-2.0 NCSA ODbL-1.0 OFL-1.1 OpenSSL OSL-3.0 PostgreSQL PSF-2.0 Python-2.0 Unicode-3.0 Unlicense UPL-1.0 Vim W3C WTFPL X11 Zlib ZPL-2.1".split()
+)
 TERMS = r"(?i)licen[sc]e|copyright|permission|redistribut|endorse or promote|creative commons"
 WORD = regex.compile(r"[\p{L}\p{N}]+(?:[-.][\p{L}\p{N}]+)*")
 # Words that tell licenses apart: a notice that lacks one of its own or has one more is another license's.
@@ -131,13 +143,24 @@ NAMES = frozenset("mit apache gnu lesser affero bsd isc mozilla cc by by-sa by-n
 VERSION = regex.compile(r"v?\d(?:\.\d+)*(?:-\p{L}+)?")
 
 
+# What denies the words after it in the same sentence, with one more word between at most.
+DENIAL = regex.compile(r"(?:\b(?:not|never|neither|nor|no longer)|n['’]t)\b[^.!?;:\p{L}]+(?:\p{L}+[^.!?;:\p{L}]+)?$", regex.I)
+DENYING = frozenset(["not", "never", "no", "nor"])
+
+
+def is_denied(text: str, start: int) -> bool:
+    return bool(DENIAL.search(text[max(0, start - 60) : start]))
+
+
 def short_notice() -> regex.Pattern:
     """Pattern of short notices; the group that matched, counted from 1, is the license's place in SHORT_NAMES."""
     names = "|".join(f"({name})" for name in SHORT_NAMES.values())
     lead = r"(?:\p{L}+ed |available )?under (?:(?:the|an?) )?(?:(?:terms|conditions) of (?:the )?)?|\blicense:\s*(?:the )?"
-    pattern = rf"\b(?:{lead})(?:{names})(?![\p{{L}}\p{{N}}]|[-.][\p{{L}}\p{{N}}])"
+    # A line with nothing but the name of a license, such as a heading, is a notice too.
+    heading = "|".join(f"({name})" for name in SHORT_NAMES.values())
+    pattern = rf"(?:\b(?:{lead})(?:{names})|^[#*=\t]*(?:the )?(?=[^\n]*license)(?:{heading})(?=[#*=:.\t\r]*$))(?![\p{{L}}\p{{N}}]|[-.][\p{{L}}\p{{N}}])"
     pattern = pattern.replace("license", "licen[sc]e").replace("V", r"(?:(?:version|v)[\s.]{0,3})?")
-    return regex.compile(pattern.replace(" ?", r"[^\p{L}\p{N}]{0,8}").replace(" ", r"[^\p{L}\p{N}]{1,8}"), regex.I)
+    return regex.compile(pattern.replace(" ?", r"[^\p{L}\p{N}]{0,8}").replace(" ", r"[^\p{L}\p{N}]{1,8}"), regex.I | regex.M)
 
 
 SHORT_NOTICE = short_notice()
@@ -150,8 +173,12 @@ def named_licenses(text: str) -> list[tuple[str, int, int]]:
     named = []
     for line in SPDX_LINE.finditer(text):
         for start, end in line.spans(1) + line.spans(2):
-            named.append((regex.sub(r"(?:-only|-or-later|\+)$", "", text[start:end]), start, end))
-    return named + [(list(SHORT_NAMES)[m.lastindex - 1], *m.span()) for m in SHORT_NOTICE.finditer(text)]
+            name = regex.sub(r"(?:-only|-or-later|\+)$", "", text[start:end])
+            if name in SPDX_NAMES:
+                named.append((name, start, end))
+    names = list(SHORT_NAMES)
+    found = [(names[(m.lastindex - 1) % len(names)], *m.span()) for m in SHORT_NOTICE.finditer(text)]
+    return named + [notice for notice in found if not is_denied(text, notice[1])]
 
 
 @dataclass(frozen=True)
@@ -231,6 +258,9 @@ def place_in(template: tuple[str, ...], free: list[str]) -> tuple[int, int, int]
     first, last = near[0].b, near[-1].b + near[-1].size
     if any(tells_apart(w, template) for w in free[first:last]):
         return None
+    copied = {m.b + k for m in near for k in range(m.size)}
+    if any(free[i] in DENYING for i in range(first, last) if i not in copied):
+        return None
     same = sum(m.size for m in near)
     return first, last, max(len(template), last - first) - same
 
@@ -254,6 +284,8 @@ def scan_text(text: str, templates: list[Template], terms: regex.Pattern, most_d
                 first, last, different = place
                 taken.update(range(first, last))
                 span = matches[first].start(), matches[last - 1].end()
+                if is_denied(text, span[0]):
+                    continue
                 found.setdefault(span, {"license": template.license, "start": span[0], "end": span[1], "saved_bytes": saved, "different_words": different})
     spans = list(found)
     for name, start, end in named_licenses(text):

@@ -141,3 +141,22 @@ def test_pipeline_stages_keep_the_columns(spark, sf001):
     copies = queries.source_mix.mix_sources(before, queries.mix_levels(), queries.MIX_WEIGHTS, queries.MIX_SHARE, queries.MIX_EPOCHS).where("copies > 0")
     expected = {r.doc_id: r.copies for r in copies.collect()}
     assert {r.doc_id: r["count"] for r in result.groupBy("doc_id").count().collect()} == expected and sum(expected.values()) == sizes[-1]
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("This file is not licensed under the MIT License.", []),
+        ("It is no longer available under the terms of the MPL 2.0.", []),
+        ("Permission is not hereby granted, free of charge, to any person obtaining a copy of this software", []),
+        ("Why not? Licensed under the MIT License.", ["MIT"]),
+        ("// SPDX-License-Identifier: Foo-Bar", []),
+        ("// SPDX-License-Identifier: Zlib OR EPL-2.0", ["Zlib", "EPL-2.0"]),
+        ("# Project\n\nMIT License\n\nSome text.", ["MIT"]),
+        ("Licensed under the GPL.", ["GPL"]),
+        ("Released under the Eclipse Public License 2.0, parts under the Boost Software License 1.0.", ["EPL-2.0", "BSL-1.0"]),
+        ("Photos: licensed under CC BY-ND 4.0", ["CC-BY-ND-4.0"]),
+    ],
+)
+def test_denied_and_unknown_licenses_are_left_out(text, expected):
+    assert [n["license"] for n in scan_text(text, compile_templates(TEMPLATES), regex.compile(TERMS), 0.1)] == expected
