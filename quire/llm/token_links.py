@@ -10,6 +10,7 @@ the documents along the same bitmaps.
 
 from __future__ import annotations
 
+import base64
 from array import array
 from functools import lru_cache
 
@@ -17,16 +18,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from quire.llm.batches import text_slices
-from quire.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec
-from quire.llm.piece_bpe import SPACE, PieceCodec
+from quire.llm.byte_bpe import SPLIT_PATTERN
+from quire.llm.piece_bpe import SPACE
 from quire.session import materialize
 
-REMEMBERED_PARTS = 200_000
+REMEMBERED_PARTS = 400_000
 # A block ends with the slice of texts that takes it past so many links, or before its places exceed two bytes.
 BLOCK_LINKS = 4_000_000
 BLOCK_DOCS = 1 << 16
@@ -37,40 +40,61 @@ ENTRY = "block long, place int, n_a long, n_b long, n_groups long, n_links long,
 
 
 class Aligner:
-    """Links the tokens that two vocabularies give for the same text."""
+    """Links the tokens that two vocabularies give for the same text.
 
-    def __init__(self, ranks: bytes, model: bytes) -> None:
-        self.a, self.b = BytePairCodec(ranks, SPLIT_PATTERN), PieceCodec(model)
-        # Before these characters both vocabularies begin a new token if no white space precedes.
-        cuts = "".join(c for c in " \n" if c.replace(" ", SPACE) in self.b.openers)
+    Texts are cut where both vocabularies begin a new token, so that a part met before needn't be encoded again.
+    """
+
+    def __init__(self, rank_file: bytes, model: bytes) -> None:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+        self.a = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = {rank: token for token, rank in ranks.items()}
+        self.b = SentencePieceProcessor(model_proto=model)
+        ids = range(self.b.get_piece_size())
+        pieces = [self.b.id_to_piece(i) for i in ids]
+        self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in zip(ids, pieces, strict=True)]
+        self.names = [str(i) for i in range(max(*ranks.values(), len(ids)) + 1)]
+        self.space = [self.b.piece_to_id(SPACE)]
+        # No piece holds one of these characters after another one. A begins a new token at any white space after a word.
+        cuts = "".join(c for c in " \n" if not any(c in p.replace(SPACE, " ").lstrip(c) for p in pieces))
         self.parts = regex.compile(rf"\s*+\S++(?:[^\S{cuts}]\s*+\S*+)*+|\s++").findall
         self.known = lru_cache(REMEMBERED_PARTS)(self.align_part)
 
+    def encode_b(self, part: str) -> list[int]:
+        """Ids of a part of a text. The library puts a space in front of what it encodes."""
+        if part[0] == " ":
+            return self.b.encode(part[1:]) or self.space
+        return self.b.encode(part)[1:]
+
     def align_part(self, text: str) -> tuple[int, int, int, str, bytes] | None:
         """Tokens of A and of B, groups, the groups' ids as text, and links; None if B does not keep the text."""
-        a = [i for piece in self.a.split(text) for i in self.a.encode_piece(piece.encode())]
-        b = self.b.encode_part(text.replace(" ", SPACE))
-        a_bytes, b_bytes = [self.a.tokens[i] for i in a], [self.b.written[i] for i in b]
-        if b"".join(a_bytes) != b"".join(b_bytes):
+        a, b = self.a.encode_ordinary(text), self.encode_b(text)
+        a_bytes, b_bytes, names = self.a_bytes, self.b_bytes, self.names
+        if b"".join([b_bytes[i] for i in b]) != text.encode():
             return None
-        links, groups = array("q"), []
-        i = j = first_i = first_j = 0
-        ahead = len(a_bytes[0]) - len(b_bytes[0])
+        links, groups = [], []
+        i = j = 0
+        x, y = a[0], b[0]
+        ours, theirs, ahead = names[x], names[y], len(a_bytes[x]) - len(b_bytes[y])
         while True:
-            links.append((a[i] << ID_BITS | b[j]) << PLACE_BITS)
+            links.append((x << ID_BITS | y) << PLACE_BITS)
             if ahead == 0:
-                groups.append(f"{','.join(map(str, a[first_i : i + 1]))}|{','.join(map(str, b[first_j : j + 1]))}")
+                groups.append(ours + "|" + theirs)
                 i, j = i + 1, j + 1
                 if i == len(a):
-                    return len(a), len(b), len(groups), ";".join(groups), links.tobytes()
-                first_i, first_j = i, j
-                ahead = len(a_bytes[i]) - len(b_bytes[j])
+                    return len(a), len(b), len(groups), ";".join(groups), array("q", links).tobytes()
+                x, y = a[i], b[j]
+                ours, theirs, ahead = names[x], names[y], len(a_bytes[x]) - len(b_bytes[y])
             elif ahead < 0:
                 i += 1
-                ahead += len(a_bytes[i])
+                x = a[i]
+                ours += "," + names[x]
+                ahead += len(a_bytes[x])
             else:
                 j += 1
-                ahead -= len(b_bytes[j])
+                y = b[j]
+                theirs += "," + names[y]
+                ahead -= len(b_bytes[y])
 
     def align(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
         parts = [self.known(part) if len(part) <= 64 else self.align_part(part) for part in self.parts(" " + text)] if text else []
