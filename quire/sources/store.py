@@ -76,11 +76,11 @@ class TableStore:
 
     # Writing ---------------------------------------------------------------------------
 
-    def stage(self, name: str, df: DataFrame, *, fmt: str = "parquet", single_file: bool = False) -> tuple[str, str]:
+    def stage(self, name: str, df: DataFrame, *, fmt: str = "parquet", single_file: bool = False, partition_by: str | None = None) -> tuple[str, str]:
         """Write ``df`` as a new, not yet visible version of ``name``; returns its location."""
         path = f"{self.root}/tables/{name}/v-{uuid.uuid4().hex}"
         out = df.coalesce(1) if single_file else df
-        out.write.mode("errorifexists").format(fmt).save(path)
+        out.write.mode("errorifexists").format(fmt).save(path, partitionBy=partition_by)
         return path, fmt
 
     def stage_all(self, plans: Mapping[str, DataFrame], *, parallel: int = 4) -> dict[str, tuple[str, str]]:

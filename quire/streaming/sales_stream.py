@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 
 from quire.operators import cleaning, summaries
 from quire.operators.conform import to_warehouse_types
-from quire.operators.merge import upsert
-from quire.operators.ordered import keep_last
 from quire.session import configure, new_run_folder
 from quire.sources import exports
+from quire.sources.parts import held_parts, merge_parts, read_parts, write_parts
+from quire.sources.store import TableStore
 
 BATCH = "batch_id"
+# Parts of the operational sales table that the stream merges into.
+MERGE_PARTS = 64
 PAIR_PART, PAIR_PARTS = "key_part", 64
 CLEAN_SCHEMA = "transaction_id bigint, user_id bigint, book_id bigint, amount double, timestamp timestamp_ntz, file_row bigint"
 
@@ -214,23 +216,27 @@ def streaming_book_sales(spark: SparkSession, folder: str, state_root: str | Non
 # Operational merge -----------------------------------------------------------------------
 
 
-def run_upsert_stream(spark: SparkSession, stream: DataFrame, users_clean: DataFrame, target: DataFrame, state_root: str) -> DataFrame:
+def run_upsert_stream(
+    spark: SparkSession, stream: DataFrame, users_clean: DataFrame, target: DataFrame, state_root: str, parts: int = MERGE_PARTS
+) -> DataFrame:
     """Merge each batch's last line per sale id into the operational table; returns it.
 
-    Batches arrive in file order, so a later batch's line replaces an earlier one. Each batch
-    writes the whole merged table as a new version; the seed table is never changed.
+    Batches arrive in file order, so a later batch's line replaces an earlier one. The table is split by sale id into
+    ``parts`` (the same number for all runs on one state), and a batch rewrites only those that it has lines for. The
+    seed table is copied once and never changed.
     """
     state = BatchTables(spark, state_root)
+    store = TableStore(spark, f"{state.root}/operational")
+    name, keys = "transactions", ["transaction_id"]
+    if not held_parts(store, name):
+        write_parts(store, name, target, keys, parts)
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         sales = clean_batch(state, lines, users_clean, batch_id)
-        source = to_warehouse_types(keep_last(sales, ["transaction_id"], "file_row"), "transactions")
-        current = state.latest("transactions", batch_id)
-        state.write("transactions", batch_id, upsert(target if current is None else current, source, ["transaction_id"]))
+        merge_parts(store, name, to_warehouse_types(sales, "transactions", keep=("file_row",)), keys, "file_row", parts)
 
     _run(stream, f"{state.root}/_checkpoint", handle)
-    current = state.latest("transactions")
-    return target if current is None else current
+    return read_parts(store, name) if held_parts(store, name) else target
 
 
 def streaming_upsert_transactions(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
