@@ -21,13 +21,13 @@ SLICE_BYTES = 4_000_000
 
 
 def text_slices(batches):
-    """Record batches of ``doc_id, text`` in slices of a few megabytes of text; a longer text stands alone."""
+    """Record batches of ``doc_id, text`` in slices of at most ``SLICE_ROWS`` rows and a few megabytes of text; a longer text stands alone."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             before = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
+            end = max(start + 1, min(start + SLICE_ROWS, int(np.searchsorted(sizes, before + SLICE_BYTES, "right"))))
             yield batch.slice(start, end - start)
             start = end
 
@@ -36,20 +36,18 @@ def map_texts(docs: DataFrame, columns: dict[str, str], start: Callable[[], Call
     """``doc_id`` and ``columns`` (name to SQL type) for every document.
 
     ``start()`` runs once in each task and returns a function from a list of texts to one list
-    of values per column. A task holds one Arrow batch and the Python values of ``SLICE_ROWS``
-    documents at a time, whatever the size of its partition.
+    of values per column. A task holds one Arrow batch and the Python values of a few megabytes
+    of text at a time (or of one longer text), whatever the size of its partition.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", *columns]
 
     def run(batches):
         compute = start()
-        for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
-                values = compute(part.column(1).to_pylist())
-                arrays = [pa.array(v, ARROW_TYPES[t]) for v, t in zip(values, columns.values(), strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *arrays], names)
+        for part in text_slices(batches):
+            values = compute(part.column(1).to_pylist())
+            arrays = [pa.array(v, ARROW_TYPES[t]) for v, t in zip(values, columns.values(), strict=True)]
+            yield pa.RecordBatch.from_arrays([part.column(0), *arrays], names)
 
     schema = ", ".join([f"doc_id {id_type}", *(f"`{n}` {t}" for n, t in columns.items())])
     return docs.select("doc_id", "text").mapInArrow(run, schema)

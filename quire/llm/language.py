@@ -15,10 +15,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.llm.batches import SLICE_ROWS, map_texts
+from quire.llm.batches import map_texts, text_slices
 
 ORDER = 5
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -297,8 +298,9 @@ def is_accepted(docs: DataFrame, models: dict[str, CharacterModel]) -> Column:
 
     @F.pandas_udf("boolean")
     def accepted(texts: pd.Series) -> pd.Series:
-        scorer, values = scorer_of(shared), texts.tolist()
-        parts = [scorer.predict(values[at : at + SLICE_ROWS])[3] for at in range(0, len(values), SLICE_ROWS)]
+        scorer, column = scorer_of(shared), pa.array(texts, pa.string(), from_pandas=True)
+        slices = text_slices([pa.RecordBatch.from_arrays([column, column], ["doc_id", "text"])])
+        parts = [scorer.predict(part.column(1).to_pylist())[3] for part in slices]
         return pd.Series(np.concatenate([np.zeros(0, bool), *parts]))
 
     return accepted(F.col("text"))
