@@ -141,6 +141,12 @@ def new_baselines(current: DataFrame, baselines: DataFrame) -> DataFrame:
     return baselines.select(*PROFILE_SCHEMA.fieldNames()).unionByName(fresh.select(*PROFILE_SCHEMA.fieldNames()))
 
 
+def accepted_baselines(current: DataFrame, baselines: DataFrame) -> DataFrame:
+    """The current profiles, and the stored baselines of all datasets that aren't among them."""
+    others = baselines.join(current.select("dataset").distinct(), "dataset", "left_anti")
+    return current.unionByName(others.select(*PROFILE_SCHEMA.fieldNames()))
+
+
 def drift_gate(report: DataFrame) -> DataFrame:
     """``dataset, status, load_allowed``: the load is allowed only when no dataset drifted."""
     # One row per dataset, so the window spans three rows.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import cleaning, drift, integrity, summaries
+from quire.operators import cleaning, drift, forecast, integrity, summaries
 from quire.operators import star as star_ops
 from quire.operators.conform import to_warehouse_types
 from quire.operators.merge import changed_rows, upsert
@@ -203,6 +203,11 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.customer_retention(_batch(spark, folder, materialize=True).star_purchases)
 
 
+def title_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected sales of each title in the next four weeks, with the same forecast tried on the last four."""
+    return forecast.title_demand(_batch(spark, folder, materialize=True).star_purchases)
+
+
 # Requests --------------------------------------------------------------------------------
 
 

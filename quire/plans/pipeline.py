@@ -227,11 +227,14 @@ def warehouse_load(spark: SparkSession, folder: str, state_root: str | None = No
     return _counts(spark, [(n, counts[n], passed) for n in WAREHOUSE], "table string, rows bigint, written boolean")
 
 
-def run_quarantined_load(store: TableStore, cleaned: Mapping[str, DataFrame]) -> DataFrame:
+def run_quarantined_load(
+    store: TableStore, cleaned: Mapping[str, DataFrame], beside: Mapping[str, tuple[str, str]] | None = None
+) -> DataFrame:
     """Load all cleaned rows but those that would break a warehouse rule; returns the rows set aside.
 
-    The rows set aside are written whole, with the reason, as ``quarantine.load_<dataset>`` in the load's own commit. Of a
-    repeated id the last kept row counts. Fails, and changes nothing, if the warehouse itself breaks a rule.
+    The rows set aside are written whole, with the reason, as ``quarantine.load_<dataset>`` in the load's own commit, to
+    which the staged tables ``beside`` belong too. Of a repeated id the last kept row counts. Fails, and changes nothing,
+    if the warehouse itself breaks a rule.
     """
     screened = {
         "users": materialize(quarantine.screen_users(cleaned["users"])),
@@ -240,8 +243,8 @@ def run_quarantined_load(store: TableStore, cleaned: Mapping[str, DataFrame]) ->
     kept = {name: quarantine.kept(df) for name, df in screened.items()}
     screened["transactions"] = materialize(quarantine.screen_sales(cleaned["transactions"], kept["users"], kept["books"]))
     kept["transactions"] = quarantine.kept(screened["transactions"])
-    beside = store.stage_all({f"quarantine.load_{name}": df.where("reason IS NOT NULL") for name, df in screened.items()})
-    _, passed, verdict = run_load(store, kept, beside)
+    rejected = store.stage_all({f"quarantine.load_{name}": df.where("reason IS NOT NULL") for name, df in screened.items()})
+    _, passed, verdict = run_load(store, kept, {**(beside or {}), **rejected})
     if not passed:
         raise RuntimeError(f"the warehouse breaks its rules: {verdict.where('violations > 0').collect()}")
     return quarantine.set_aside(screened)
@@ -253,6 +256,36 @@ def quarantined_load(spark: SparkSession, folder: str, state_root: str | None =
     return run_quarantined_load(store, SalesBatch(spark, folder, materialize=True).cleaned_tables())
 
 
+def resume_load(store: TableStore, cleaned: Mapping[str, DataFrame], accepted: DataFrame | None) -> DataFrame:
+    """Finish a run that validation blocked; returns the rows set aside, as ``run_quarantined_load`` does.
+
+    ``accepted`` lists the reviewed changes as ``drift.schema_diff`` names them; None accepts all. A change that is missing
+    there raises ``ValueError`` before anything is written. The profiles of ``cleaned`` become the baselines of their
+    datasets in the load's own commit, so that a load that fails leaves baselines and warehouse as they were.
+    """
+    # Profiles and changes have a row per column.
+    current = store.spark.createDataFrame(drift.profiles(dict(cleaned)).collect(), drift.PROFILE_SCHEMA)
+    baselines = store.read(BASELINE_TABLE)
+    if accepted is not None:
+        # Other datasets keep their baselines, so their changes need no review here.
+        changes = drift.schema_diff(current, baselines).join(current.select("dataset").distinct(), "dataset", "left_semi")
+        missing = changes.subtract(accepted.select(*changes.columns)).collect()
+        if missing:
+            raise ValueError(f"schema changes that aren't accepted: {[tuple(row) for row in missing]}")
+    reviewed = drift.accepted_baselines(current, baselines)
+    return run_quarantined_load(store, cleaned, {BASELINE_TABLE: store.stage(BASELINE_TABLE, reviewed, single_file=True)})
+
+
+def resume_blocked_run(spark: SparkSession, folder: str, state_root: str | None = None, accepted: DataFrame | None = None) -> DataFrame:
+    """Load exports whose schema changes were reviewed: rows of each table afterwards, and how many were set aside."""
+    store = open_store(spark, folder, state_root)
+    aside = resume_load(store, SalesBatch(spark, folder, materialize=True).cleaned_tables(), accepted)
+    by_dataset = {row["dataset"]: row["count"] for row in aside.groupBy("dataset").count().collect()}
+    set_aside = {table: by_dataset.get(dataset, 0) for dataset, (table, _) in OLTP.items()}
+    rows = [(name, store.read(name).count(), set_aside.get(name)) for name in (BASELINE_TABLE, *WAREHOUSE)]
+    return _counts(spark, rows, "table string, rows bigint, set_aside bigint")
+
+
 def olap_rebuild(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     """Replace the six analytical tables with those of the current batch, together."""
     store = open_store(spark, folder, state_root)

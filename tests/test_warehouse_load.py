@@ -4,8 +4,10 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from quire.operators import drift
 from quire.operators.merge import changed_rows
 from quire.plans import pipeline
 from quire.plans.batch import SalesBatch
@@ -124,6 +126,44 @@ def test_a_refused_load_changes_nothing_and_one_with_quarantine_loads_the_rest(s
     assert contents(pipeline.open_store(spark, folder, state)) == held
 
 
+def baselines(store):
+    return {tuple(r) for r in store.read("schema_baselines").select("dataset", "name", "type", "nullable").collect()}
+
+
+def test_a_blocked_run_resumes_once_its_schema_changes_are_accepted(spark, scratch_dir):
+    # Made-up baselines: of books as they once were, and of a dataset that tonight's exports don't hold.
+    old = [("books", "channel", "string", True), ("stores", "id", "bigint", False)]
+    folder = write(spark, os.path.join(scratch_dir, "exports"), {**BAD, "schema_baselines": old})
+    state = os.path.join(scratch_dir, "state")
+    store = pipeline.open_store(spark, folder, state)
+    cleaned = SalesBatch(spark, folder, materialize=True).cleaned_tables()
+    changes = drift.schema_diff(drift.profiles(dict(cleaned)), store.read("schema_baselines")).where("dataset = 'books'")
+    before = contents(store)
+    with pytest.raises(ValueError, match="channel"):
+        pipeline.resume_load(store, cleaned, changes.where("column <> 'channel'"))
+    store = pipeline.open_store(spark, folder, state)
+    assert contents(store) == before and baselines(store) == set(old)
+
+    found = {r.table: (r.rows, r.set_aside) for r in pipeline.resume_blocked_run(spark, folder, state, changes).collect()}
+    store = pipeline.open_store(spark, folder, state)
+    assert found.pop("schema_baselines") == (len(baselines(store)), None)
+    assert {name: rows for name, (rows, _) in found.items()} == {name: len(rows) for name, rows in contents(store).items()}
+    assert {name: n for name, (_, n) in found.items() if n is not None} == {"oltp.users": 2, "oltp.books": 5, "oltp.transactions": 3}
+    assert {row for row in baselines(store) if row[0] == "stores"} == {old[1]} and old[0] not in baselines(store)
+    assert {r.load_allowed for r in pipeline.schema_drift_gate(spark, folder, state).where("dataset <> 'stores'").collect()} == {True}
+
+
+def test_baselines_stay_when_the_resumed_load_fails(spark, scratch_dir):
+    # Made up: the warehouse holds a sale of a title that it doesn't know.
+    extra = {"warehouse_transactions": [(91, 3, 99, Decimal("1.00"), dt.datetime(2024, 1, 1, tzinfo=UTC))], "schema_baselines": [("books", "channel", "string", True)]}
+    folder, state = write(spark, os.path.join(scratch_dir, "exports"), extra), os.path.join(scratch_dir, "state")
+    before = contents(pipeline.open_store(spark, folder, state))
+    with pytest.raises(RuntimeError, match="breaks its rules"):
+        pipeline.resume_blocked_run(spark, folder, state)
+    store = pipeline.open_store(spark, folder, state)
+    assert contents(store) == before and baselines(store) == {("books", "channel", "string", True)}
+
+
 def test_sql_users_find_typed_tables_that_a_second_run_leaves_alike(spark, scratch_dir):
     folder, state = write(spark, os.path.join(scratch_dir, "exports")), os.path.join(scratch_dir, "state")
     found = pipeline.warehouse_tables(spark, folder, state).collect()
