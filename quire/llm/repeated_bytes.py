@@ -63,7 +63,7 @@ def anchors(docs: DataFrame, length: int, gram: int) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, f"doc_id {id_type}, at int, gram bigint, around bigint")
 
 
-def refine_buckets(surroundings: DataFrame, length: int, gram: int, ways: int = 6) -> DataFrame:
+def refine_buckets(surroundings: DataFrame, length: int, gram: int, ways: int = 11) -> DataFrame:
     """``doc_id, first, past`` of the repeated bytes around anchors that share a q-gram (``gram``, ``doc_id``, ``at``, ``from``, ``bytes``).
 
     All strings that start within a range of places share a core: the bytes from its last start to its first string's end.
@@ -71,6 +71,8 @@ def refine_buckets(surroundings: DataFrame, length: int, gram: int, ways: int =
     ranges into ``ways`` shorter ones, whose cores reach further; the new bucket is named by the one before and the bytes
     that the core gained. A member alone in its bucket leaves. If even all bytes of a range occur again, so do all its
     strings. The last step has single strings.
+
+    Equal ranges are told by two hashes, 95 bits in all, so that chance hits stay out of the largest corpora.
     """
     width = ways
     while width <= length - gram:
@@ -102,10 +104,12 @@ def refine_buckets(surroundings: DataFrame, length: int, gram: int, ways: int =
                 F.when((anchor + start >= 0) & (last <= latest), every).otherwise(own).alias("whole"),
             )
         )
-        alike = parts.groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "start", "bucket")).alias("one"))
-        first = (F.col("at") + start).cast("long")
-        again = parts.join(alike.where("n > 1"), "whole", "left_semi")
-        again = again.select("doc_id", first.alias("first"), (first + (length + width - 1)).alias("past"))
+        # Equal ranges share their bucket, so its lower bits serve as the second hash.
+        parts = parts.withColumn("check", F.col("bucket").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+        same = ["whole", "check"]
+        alike = parts.groupBy(*same).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "start", "bucket")).alias("one"))
+        again = parts.select("doc_id", (F.col("at") + start).cast("long").alias("first"), *same).join(alike.where("n > 1"), same, "left_semi")
+        again = again.select("doc_id", "first", (F.col("first") + (length + width - 1)).alias("past"))
         found = again if found is None else found.union(again)
         if width > 1:
             # One copy of each range stays, for the others to be compared with.
@@ -142,8 +146,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int | None =
 
     A byte goes if a string of ``length`` bytes over it also starts anywhere else in the corpus, in the same document or
     another one; all copies go. Null texts read as empty, and shorter texts stay whole.
+
+    ``gram`` is the length of the anchors' q-grams and doesn't change the result. Longer ones make more anchors, of which
+    fewer need refinement; seven tenths of ``length`` shuffle the least.
     """
-    ranges = repeated_ranges(docs, length, gram or length // 2).groupBy("doc_id").agg(F.collect_list("first").alias("first"), F.collect_list("past").alias("past"))
+    ranges = repeated_ranges(docs, length, gram or max(1, length * 7 // 10)).groupBy("doc_id").agg(F.collect_list("first").alias("first"), F.collect_list("past").alias("past"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(text: bytes, first: np.ndarray, past: np.ndarray) -> tuple[int, int, int, bytes]:
