@@ -2,7 +2,9 @@
 operational table, batch by batch.
 
 Sales lines arrive as Parquet files in ascending ``file_row``; Structured Streaming's file
-source feeds them to ``foreachBatch``. Every output of a batch is written under that batch's
+source feeds them to ``foreachBatch``. That source takes files by their modification time, which
+says nothing about the lines of files that were written together, so an export of many files is
+streamed in runs of files that follow each other in ``file_row``. Every output of a batch is written under that batch's
 id, so a batch replayed after a stop overwrites its own output instead of adding to it, and
 the stream's checkpoint records which batches are done. State that spans batches is kept in
 small tables beside the output:
@@ -18,7 +20,10 @@ batch a pure function of its input and the batches before it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import os
+import re
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +40,9 @@ BATCH = "batch_id"
 # Parts of the operational sales table that the stream merges into.
 MERGE_PARTS = 64
 PAIR_PART, PAIR_PARTS = "key_part", 64
+# An export streams in at most so many batches, none of them (but the last) with fewer lines than this. Every batch
+# writes a new version of the table that it updates, so a number of batches that grew with the export would cost its square.
+EXPORT_BATCHES, MIN_BATCH_LINES = 8, 1 << 20
 CLEAN_SCHEMA = "transaction_id bigint, user_id bigint, book_id bigint, amount double, timestamp timestamp_ntz, file_row bigint"
 
 
@@ -67,18 +75,61 @@ class BatchTables:
         return None if newest is None else df.where(F.col(BATCH) == newest).drop(BATCH)
 
 
+def _pattern(folder: str, dataset: str) -> str:
+    return f"{folder.rstrip('/')}/{exports.EXPORTS[dataset]}*.parquet"
+
+
+def _whole_export(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    return spark.read.option("basePath", folder).parquet(_pattern(folder, dataset))
+
+
 def export_stream(spark: SparkSession, folder: str, dataset: str = "transactions", files_per_trigger: int = 1) -> DataFrame:
     """An export read as a stream of arriving files, oldest first."""
-    pattern = f"{folder.rstrip('/')}/{exports.EXPORTS[dataset]}*.parquet"
-    schema = spark.read.option("basePath", folder).parquet(pattern).schema
     return (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(_whole_export(spark, folder, dataset).schema)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("basePath", folder)
-        .parquet(pattern)
+        .parquet(_pattern(folder, dataset))
     )
 
 
+def _files_in_order(spark: SparkSession, folder: str, dataset: str) -> Iterator[list[str]]:
+    """The export's files with lines, in runs that don't overlap in ``file_row``, ascending: one run per batch."""
+    lines = _whole_export(spark, folder, dataset)
+    # One row per file.
+    files = lines.groupBy(F.col("_metadata.file_path").alias("path")).agg(
+        F.min("file_row").alias("first"), F.max("file_row").alias("last"), F.count(F.lit(1)).alias("lines")
+    ).collect()
+    files.sort(key=lambda f: (f["first"] is not None, f["first"] or 0, f["path"]))
+    enough = max(MIN_BATCH_LINES, -(-sum(f["lines"] for f in files) // EXPORT_BATCHES))
+    run, held, last = [], 0, None
+    # The metadata column writes paths as URIs.
+    for f in files:
+        apart = last is None or f["first"] is None or f["first"] > last
+        if run and held >= enough and apart:
+            yield run
+            run, held = [], 0
+        run.append(unquote(f["path"]))
+        held += f["lines"]
+        last = f["last"] if last is None else max(last, f["last"])
+    if run:
+        yield run
+
+
+def ordered_streams(spark: SparkSession, folder: str, dataset: str = "transactions") -> Iterator[DataFrame]:
+    """An export as streams to run one after the other on the same state: ascending ``file_row``, one batch each.
+
+    Files whose lines interleave share a batch. Files that the state has seen are skipped, so a stopped job starts over.
+    """
+    schema = _whole_export(spark, folder, dataset).schema
+    for paths in _files_in_order(spark, folder, dataset):
+        start = os.path.commonprefix(paths).rpartition("/")[0] + "/"
+        names = [re.sub(r"([\\*?\[\]{},])", r"\\\1", path[len(start) :]) for path in paths]
+        # Without an age limit: a later run of files may be much older than the ones before.
+        reader = spark.readStream.schema(schema).option("basePath", folder).option("maxFileAge", "36500d")
+        yield reader.parquet(start + "{" + ",".join(names) + "}")
+
+
 def clean_batch(state: BatchTables, lines: DataFrame, users_clean: DataFrame, batch_id: int) -> DataFrame:
     """Clean one batch of lines, filling leading missing times from earlier batches.
 
@@ -108,6 +159,14 @@ def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
     query.awaitTermination()
 
 
+def _run_export(spark: SparkSession, folder: str, run: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``run`` over the whole sales export in file order; returns the table as its last batch leaves it."""
+    table = None
+    for stream in ordered_streams(spark, folder):
+        table = run(stream)
+    return run(export_stream(spark, folder)) if table is None else table
+
+
 def _state(spark: SparkSession, state_root: str | None, purpose: str) -> BatchTables:
     configure(spark)
     return BatchTables(spark, state_root or new_run_folder(spark, purpose))
@@ -210,7 +269,7 @@ def streaming_book_sales(spark: SparkSession, folder: str, state_root: str | Non
     """The per-title summary kept current while the sales export of ``folder`` streams in."""
     state = _state(spark, state_root, "stream-books")
     users = cleaning.clean_users(exports.read_export(spark, folder, "users"))
-    return run_summary_stream(spark, export_stream(spark, folder), users, state.root, "books")
+    return _run_export(spark, folder, lambda stream: run_summary_stream(spark, stream, users, state.root, "books"))
 
 
 # Operational merge -----------------------------------------------------------------------
