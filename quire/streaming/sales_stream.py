@@ -191,7 +191,7 @@ def streaming_clean_transactions(spark: SparkSession, folder: str, state_root: s
     """The sales export of ``folder`` cleaned as a stream; the final cleaned sales table."""
     state = _state(spark, state_root, "stream-clean")
     users = cleaning.clean_users(exports.read_export(spark, folder, "users"))
-    return run_clean_stream(spark, export_stream(spark, folder), users, state.root)
+    return _run_export(spark, folder, lambda stream: run_clean_stream(spark, stream, users, state.root))
 
 
 # Summaries -------------------------------------------------------------------------------
