@@ -262,7 +262,7 @@ def streaming_daily_sales(spark: SparkSession, folder: str, state_root: str | No
     """The daily summary kept current while the sales export of ``folder`` streams in."""
     state = _state(spark, state_root, "stream-daily")
     users = cleaning.clean_users(exports.read_export(spark, folder, "users"))
-    return run_summary_stream(spark, export_stream(spark, folder), users, state.root, "daily")
+    return _run_export(spark, folder, lambda stream: run_summary_stream(spark, stream, users, state.root, "daily"))
 
 
 def streaming_book_sales(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
