@@ -303,4 +303,4 @@ def streaming_upsert_transactions(spark: SparkSession, folder: str, state_root:
     state = _state(spark, state_root, "stream-upsert")
     users = cleaning.clean_users(exports.read_export(spark, folder, "users"))
     target = exports.read_table(spark, folder, exports.WAREHOUSE_SEED["transactions"])
-    return run_upsert_stream(spark, export_stream(spark, folder), users, target, state.root)
+    return _run_export(spark, folder, lambda stream: run_upsert_stream(spark, stream, users, target, state.root))
