@@ -11,7 +11,7 @@ from tests.conftest import data_root
 JOBS = ["book_sales", "clean_transactions", "daily_sales", "upsert_transactions"]
 
 
-"book_sales", "clean_transactions", "daily_sales", "upsert_transactions"pytest.fixture(scope="module")
+@pytest.fixture(scope="module")
 def shuffled_export(spark, tmp_path_factory):
     """An export whose later lines were written first, with two files whose lines interleave."""
     configure(spark)
@@ -26,7 +26,7 @@ def shuffled_export(spark, tmp_path_factory):
     return folder
 
 
-"book_sales", "clean_transactions", "daily_sales", "upsert_transactions"pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", JOBS)
 def test_streams_take_files_in_line_order(spark, shuffled_export, scratch_dir, monkeypatch, name):
     monkeypatch.setattr(sales_stream, "MIN_BATCH_LINES", 1)
     assert len(list(sales_stream.ordered_streams(spark, shuffled_export))) == 3
