@@ -15,6 +15,8 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .appName("quire-tests")
+        # All tests share this session, and what Spark keeps of their jobs adds up.
+        .config("spark.driver.memory", "2g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
